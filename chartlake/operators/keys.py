@@ -101,3 +101,13 @@ def keyed_stage(stage: DataFrame) -> DataFrame:
     """
     valid = stage.where(F.col(STAMP).isNotNull()).select(*STAGE_COLUMNS)
     return to_history_rows(number_snapshot_rows(dedupe_replays(valid)))
+
+
+def keyed_snapshots(rows: DataFrame) -> DataFrame:
+    """Key whole snapshots as they are, without replay removal.
+
+    For rows the ingest path staged itself: it never appends a snapshot
+    twice, and a playlist whose every item is listed twice must keep both.
+    """
+    valid = rows.where(F.col(STAMP).isNotNull()).select(*STAGE_COLUMNS)
+    return to_history_rows(number_snapshot_rows(valid))
