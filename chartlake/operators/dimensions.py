@@ -18,6 +18,10 @@ VERSIONED = ["track_name", "duration_ms", "album_name"]
 ORDER = [TS, "playlist_id", "unique_no"]
 DIMENSION_COLUMNS = ["track_id"] + LATEST + ["first_seen", "last_seen"]
 VERSION_COLUMNS = ["track_id", "valid_from"] + VERSIONED + ["valid_to", "is_current"]
+# Several versions can start within one snapshot, so a version's start keeps
+# the full row order (stamp, playlist, unique_no) of its first row.
+START_ORDER = ["valid_from", "from_playlist", "from_unique_no"]
+STORED_VERSION_COLUMNS = VERSION_COLUMNS + START_ORDER[1:]
 
 
 def latest_attributes(history: DataFrame) -> DataFrame:
@@ -81,20 +85,22 @@ def value_runs(history: DataFrame) -> DataFrame:
         & _same(F.col("duration_ms"), F.lag("duration_ms").over(w))
         & _same(F.col("album_name"), F.lag("album_name").over(w)))
     return (runs.withColumn("_starts", changed).where("_starts")
-            .select("track_id", F.col(TS).alias("valid_from"), *VERSIONED))
+            .select("track_id", F.col(TS).alias("valid_from"),
+                    F.col("playlist_id").alias("from_playlist"),
+                    F.col("unique_no").alias("from_unique_no"), *VERSIONED))
 
 
 def close_versions(starts: DataFrame) -> DataFrame:
     """Give each version its end: the next version's start, null for the open one."""
-    w = Window.partitionBy("track_id").orderBy("valid_from")
+    w = Window.partitionBy("track_id").orderBy(*START_ORDER)
     return (starts.withColumn("valid_to", F.lead("valid_from").over(w))
-            .withColumn("is_current", F.col("valid_to").isNull())
-            .select(*VERSION_COLUMNS))
+            .withColumn("is_current", F.lead("valid_from").over(w).isNull())
+            .select(*STORED_VERSION_COLUMNS))
 
 
 def attribute_versions(history: DataFrame) -> DataFrame:
     """One row per run of unchanged (name, duration, album) per track."""
-    return close_versions(value_runs(history))
+    return close_versions(value_runs(history)).select(*VERSION_COLUMNS)
 
 
 def merge_versions(current: DataFrame | None, incoming_history: DataFrame) -> DataFrame:
@@ -110,13 +116,13 @@ def merge_versions(current: DataFrame | None, incoming_history: DataFrame) -> Da
         return close_versions(new_starts)
     open_v = current.where(F.col("is_current")).select(
         "track_id", F.lit(True).alias("_has_open"), *[F.col(c).alias(f"o_{c}") for c in VERSIONED])
-    w = Window.partitionBy("track_id").orderBy("valid_from")
+    w = Window.partitionBy("track_id").orderBy(*START_ORDER)
     first_new = new_starts.withColumn("_k", F.row_number().over(w))
     joined = first_new.join(open_v, "track_id", "left")
     same_values = (_same(F.col("track_name"), F.col("o_track_name"))
                    & _same(F.col("duration_ms"), F.col("o_duration_ms"))
                    & _same(F.col("album_name"), F.col("o_album_name")))
     continues = (F.col("_k") == 1) & F.coalesce(F.col("_has_open"), F.lit(False)) & same_values
-    kept_new = joined.where(~continues).select("track_id", "valid_from", *VERSIONED)
-    old_starts = current.select("track_id", "valid_from", *VERSIONED)
+    kept_new = joined.where(~continues).select("track_id", *START_ORDER, *VERSIONED)
+    old_starts = current.select("track_id", *START_ORDER, *VERSIONED)
     return close_versions(old_starts.unionByName(kept_new))

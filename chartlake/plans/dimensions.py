@@ -43,23 +43,24 @@ FROM r WHERE rn = 1
 
 def track_attribute_history(spark: SparkSession, root: str) -> DataFrame:
     """Versions of each track's name, duration and album."""
-    return merge_track_versions(spark, tables.history_rows(spark, root),
-                                run_dir(spark, "track_versions"))
+    versions = merge_track_versions(spark, tables.history_rows(spark, root),
+                                    run_dir(spark, "track_versions"))
+    return versions.select(*dimensions.VERSION_COLUMNS)
 
 
 TRACK_ATTRIBUTE_HISTORY_SQL = """
 WITH r AS (
-  SELECT track_id, data_last_refreshed_ts6, track_name, duration_ms, album_name,
+  SELECT track_id, data_last_refreshed_ts6, playlist_id, unique_no, track_name, duration_ms, album_name,
          lag(track_name) OVER w AS p_name, lag(duration_ms) OVER w AS p_dur, lag(album_name) OVER w AS p_album,
          row_number() OVER w AS k
   FROM history_rows WHERE track_id IS NOT NULL
   WINDOW w AS (PARTITION BY track_id ORDER BY data_last_refreshed_ts6, playlist_id, unique_no)),
 s AS (
-  SELECT track_id, data_last_refreshed_ts6 AS valid_from, track_name, duration_ms, album_name FROM r
+  SELECT track_id, data_last_refreshed_ts6 AS valid_from, playlist_id, unique_no,
+         track_name, duration_ms, album_name FROM r
   WHERE k = 1 OR track_name IS DISTINCT FROM p_name OR duration_ms IS DISTINCT FROM p_dur
      OR album_name IS DISTINCT FROM p_album)
 SELECT track_id, valid_from, track_name, duration_ms, album_name,
-       lead(valid_from) OVER (PARTITION BY track_id ORDER BY valid_from) AS valid_to,
-       lead(valid_from) OVER (PARTITION BY track_id ORDER BY valid_from) IS NULL AS is_current
-FROM s
+       lead(valid_from) OVER v AS valid_to, lead(valid_from) OVER v IS NULL AS is_current
+FROM s WINDOW v AS (PARTITION BY track_id ORDER BY valid_from, playlist_id, unique_no)
 """

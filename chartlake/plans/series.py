@@ -145,13 +145,16 @@ def playlist_state_as_of(spark: SparkSession, root: str, as_of: dt.datetime = AS
 
 PLAYLIST_STATE_AS_OF_SQL = """
 WITH b AS (SELECT * FROM history_rows WHERE data_last_refreshed_ts6 <= TIMESTAMP '2025-02-15 12:00:00'),
-l AS (SELECT playlist_id, max(data_last_refreshed_ts6) AS ts FROM b GROUP BY playlist_id)
-SELECT b.playlist_id, b.track_id, any_value(b.data_last_refreshed_ts6) AS snapshot_ts,
-       arg_min(b.track_name, b.unique_no) AS track_name,
-       list_sort(coalesce(list(DISTINCT b.artist_id) FILTER (WHERE b.artist_id IS NOT NULL), [])) AS artists
-FROM b JOIN l ON b.playlist_id = l.playlist_id AND b.data_last_refreshed_ts6 = l.ts
-WHERE b.track_id IS NOT NULL
-GROUP BY b.playlist_id, b.track_id
+l AS (SELECT playlist_id, max(data_last_refreshed_ts6) AS ts FROM b GROUP BY playlist_id),
+s AS (
+  SELECT b.*, first_value(b.track_name) OVER (
+           PARTITION BY b.playlist_id, b.track_id ORDER BY b.unique_no) AS first_name
+  FROM b JOIN l ON b.playlist_id = l.playlist_id AND b.data_last_refreshed_ts6 = l.ts
+  WHERE b.track_id IS NOT NULL)
+SELECT playlist_id, track_id, any_value(data_last_refreshed_ts6) AS snapshot_ts,
+       any_value(first_name) AS track_name,
+       list_sort(coalesce(list(DISTINCT artist_id) FILTER (WHERE artist_id IS NOT NULL), [])) AS artists
+FROM s GROUP BY playlist_id, track_id
 """
 
 

@@ -49,6 +49,14 @@ def test_versions_merged_in_two_batches_equal_one(spark, sf_dir, tmp_path):
     assert _rows(two, dimensions.VERSION_COLUMNS) == _rows(one, dimensions.VERSION_COLUMNS)
 
 
+def test_versions_on_odd_rows_match_sql(spark, data_root):
+    import os
+    from tests.conftest import duck_views
+    odd = os.path.join(data_root, "odd")
+    assert_same_rows(jobs.track_attribute_history(spark, odd), duck_views(odd),
+                     jobs.TRACK_ATTRIBUTE_HISTORY_SQL)
+
+
 def test_values_returning_later_start_a_new_version(spark):
     # Made-up rows: a track renamed and renamed back, across three snapshots.
     rows = [("t1", dt.datetime(2025, 1, d), "p", 1, n, 1000, "A")
