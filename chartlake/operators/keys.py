@@ -92,15 +92,34 @@ def to_history_rows(numbered: DataFrame) -> DataFrame:
             .select(*HISTORY_COLUMNS))
 
 
+def drop_replays_in_place(rows: DataFrame) -> DataFrame:
+    """Replay removal computed inside each snapshot's partition.
+
+    Every window here is keyed by the snapshot plus, for the copy count,
+    the rest of the row, so one hash exchange on (playlist_id, stamp) serves
+    all of them and the numbering after; rows are never grouped on all 19
+    columns across the cluster.
+    """
+    same_row = (Window.partitionBy(*SNAPSHOT, *[c for c in KEY_ORDER if c not in SNAPSHOT])
+                .orderBy(F.lit(1)))
+    snapshot = Window.partitionBy(*SNAPSHOT)
+    whole = same_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (rows.repartition(*SNAPSHOT)
+            .withColumn("_copies", F.count(F.lit(1)).over(whole))
+            .withColumn("_occurrence", F.row_number().over(same_row))
+            .withColumn("_appends", gcd_of(F.collect_set("_copies").over(snapshot)))
+            .where(F.col("_occurrence") * F.col("_appends") <= F.col("_copies"))
+            .drop("_copies", "_occurrence", "_appends"))
+
+
 def keyed_stage(stage: DataFrame) -> DataFrame:
     """Stage rows ready for history: null stamps rejected, replays removed, keyed.
 
-    One shuffle groups identical rows (partially aggregated before it), and
-    one more co-locates each snapshot for the replay factor and the
-    numbering, which share that partitioning.
+    The plan shuffles once, on the snapshot key; replay removal and numbering
+    then run inside each snapshot's partition.
     """
     valid = stage.where(F.col(STAMP).isNotNull()).select(*STAGE_COLUMNS)
-    return to_history_rows(number_snapshot_rows(dedupe_replays(valid)))
+    return to_history_rows(number_snapshot_rows(drop_replays_in_place(valid)))
 
 
 def keyed_snapshots(rows: DataFrame) -> DataFrame:
