@@ -192,3 +192,16 @@ def album_type_mix(history: DataFrame) -> DataFrame:
     return (per_type.join(per_day, "snapshot_date")
             .select("snapshot_date", "album_type", "tracks",
                     (F.col("tracks") / F.col("tracks_day")).alias("share")))
+
+
+def top_artists_in_report_order(top: DataFrame) -> DataFrame:
+    """Top artists ordered by snapshot time (not by the text label), then name."""
+    return top.orderBy("snapshot_ts", "playlist_id", F.col("artist_name").asc_nulls_last())
+
+
+def top_albums_in_report_order(top: DataFrame) -> DataFrame:
+    """Top albums ordered by day label as text, album name, then count descending.
+
+    Sorting the label as text puts day 10 before day 3, as the report always has.
+    """
+    return top.orderBy("dt", "album_name", F.col("tracksFeatured").desc(), "playlist_id")

@@ -39,3 +39,26 @@ def test_latest_rows_are_ranked_in_order(spark, sf_dir):
     assert [r["rank"] for r in rows] == list(range(1, 11))
     stamps = [r.data_last_refreshed for r in rows]
     assert stamps == sorted(stamps, reverse=True)
+
+
+def test_name_variants_match_python(spark, data_root):
+    import os
+    import unicodedata
+    from tests.conftest import duck_views
+    odd = os.path.join(data_root, "odd")
+    con = duck_views(odd)
+    pairs = con.sql("SELECT DISTINCT artist_id, artist_name FROM history_rows "
+                    "WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL").fetchall()
+    catalog = dict(con.sql("SELECT artist_id, name FROM artists").fetchall())
+    names = {}
+    for aid, name in pairs:
+        names.setdefault(aid, []).append(name)
+    want = {}
+    for aid, ns in names.items():
+        if len(ns) >= 2:
+            forms = {unicodedata.normalize("NFC", n).strip().lower() for n in ns}
+            want[aid] = (len(ns), sorted(ns, key=lambda s: s.encode("utf-8")), len(forms),
+                         catalog.get(aid))
+    got = {r.artist_id: (r.n, list(r.names), r.normal_forms, r.catalog_name)
+           for r in profiles.artist_name_variants(spark, odd).collect()}
+    assert got == want and want
