@@ -40,7 +40,10 @@ def gcd_of(counts: Column) -> Column:
             lambda s, _: F.when(s["b"] == 0, s).otherwise(
                 F.struct(s["b"].alias("a"), (s["a"] % s["b"]).alias("b"))),
             lambda s: s["a"])
-    return F.aggregate(counts, F.lit(0).cast("bigint"), pair_gcd)
+    folded = F.aggregate(counts, F.lit(0).cast("bigint"), pair_gcd)
+    # A snapshot with any single-copy row was appended once: skip the fold.
+    return F.when(F.array_contains(counts, F.lit(1).cast("bigint")), F.lit(1).cast("bigint")) \
+        .otherwise(folded)
 
 
 def row_copies(stage: DataFrame) -> DataFrame:
@@ -92,24 +95,31 @@ def to_history_rows(numbered: DataFrame) -> DataFrame:
             .select(*HISTORY_COLUMNS))
 
 
-def drop_replays_in_place(rows: DataFrame) -> DataFrame:
-    """Replay removal computed inside each snapshot's partition.
+def key_in_place(rows: DataFrame, drop_replays: bool = True) -> DataFrame:
+    """Replay removal and numbering inside each snapshot's partition.
 
-    Every window here is keyed by the snapshot plus, for the copy count,
-    the rest of the row, so one hash exchange on (playlist_id, stamp) serves
-    all of them and the numbering after; rows are never grouped on all 19
-    columns across the cluster.
+    The key order covers every column, so identical rows are adjacent in it:
+    ``rank`` is the position of a row's first copy, a range count to the
+    current row reaches its last copy, and together they give each row's
+    copy count and occurrence without grouping on all columns.  Every
+    window shares the snapshot partitioning and that one sort order, so the
+    plan has a single exchange (on the snapshot) and a single sort.
     """
-    same_row = (Window.partitionBy(*SNAPSHOT, *[c for c in KEY_ORDER if c not in SNAPSHOT])
-                .orderBy(F.lit(1)))
+    order = [F.col(c).asc_nulls_last() for c in KEY_ORDER]
+    ordered = Window.partitionBy(*SNAPSHOT).orderBy(*order)
+    through_peers = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     snapshot = Window.partitionBy(*SNAPSHOT)
-    whole = same_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (rows.repartition(*SNAPSHOT)
-            .withColumn("_copies", F.count(F.lit(1)).over(whole))
-            .withColumn("_occurrence", F.row_number().over(same_row))
-            .withColumn("_appends", gcd_of(F.collect_set("_copies").over(snapshot)))
-            .where(F.col("_occurrence") * F.col("_appends") <= F.col("_copies"))
-            .drop("_copies", "_occurrence", "_appends"))
+    staged = rows.repartition(*SNAPSHOT)
+    if drop_replays:
+        staged = (staged
+                  .withColumn("_first", F.rank().over(ordered))
+                  .withColumn("_n", F.row_number().over(ordered))
+                  .withColumn("_last", F.count(F.lit(1)).over(through_peers))
+                  .withColumn("_copies", F.col("_last") - F.col("_first") + 1)
+                  .withColumn("_appends", gcd_of(F.collect_set("_copies").over(snapshot)))
+                  .where((F.col("_n") - F.col("_first") + 1) * F.col("_appends") <= F.col("_copies"))
+                  .drop("_first", "_n", "_last", "_copies", "_appends"))
+    return staged.withColumn("unique_no", F.row_number().over(ordered).cast("bigint"))
 
 
 def keyed_stage(stage: DataFrame) -> DataFrame:
@@ -119,7 +129,7 @@ def keyed_stage(stage: DataFrame) -> DataFrame:
     then run inside each snapshot's partition.
     """
     valid = stage.where(F.col(STAMP).isNotNull()).select(*STAGE_COLUMNS)
-    return to_history_rows(number_snapshot_rows(drop_replays_in_place(valid)))
+    return to_history_rows(key_in_place(valid))
 
 
 def keyed_snapshots(rows: DataFrame) -> DataFrame:
@@ -129,4 +139,4 @@ def keyed_snapshots(rows: DataFrame) -> DataFrame:
     twice, and a playlist whose every item is listed twice must keep both.
     """
     valid = rows.where(F.col(STAMP).isNotNull()).select(*STAGE_COLUMNS)
-    return to_history_rows(number_snapshot_rows(valid))
+    return to_history_rows(key_in_place(valid, drop_replays=False))
