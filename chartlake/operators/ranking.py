@@ -25,3 +25,19 @@ def with_dense_rank(df: DataFrame, partition_by: list[str], value: str,
     """Add a dense rank of ``value`` within each group, highest first."""
     w = Window.partitionBy(*partition_by).orderBy(F.col(value).desc_nulls_last())
     return df.withColumn(name, F.dense_rank().over(w).cast("int"))
+
+
+def dense_rank_by_values(df: DataFrame, partition_by: list[str], value: str,
+                         name: str = "rnk") -> DataFrame:
+    """Dense rank of ``value`` within each group, highest first, without a big window.
+
+    A dense rank depends only on the group's distinct values, so those are
+    ranked (a few rows per group) and joined back.  A group with millions of
+    rows never lands in one window task; the join side is small enough for
+    Spark's size-checked broadcast, and a skewed value is split by adaptive
+    execution otherwise.
+    """
+    values = df.select(*partition_by, value).distinct()
+    w = Window.partitionBy(*partition_by).orderBy(F.col(value).desc_nulls_last())
+    ranked = values.withColumn(name, F.dense_rank().over(w).cast("int"))
+    return df.join(ranked, [*partition_by, value]).select(*df.columns, name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.numeric import duration_hundredths
 from chartlake.functions.time import day_label, snapshot_date, week_start
-from chartlake.operators.ranking import keep_leaders, with_dense_rank
+from chartlake.operators.ranking import dense_rank_by_values, keep_leaders, with_dense_rank
 
 TS = "data_last_refreshed_ts6"
 
@@ -177,7 +177,7 @@ def artist_playlist_reach(history: DataFrame) -> DataFrame:
              .groupBy(snapshot_date(TS).alias("snapshot_date"), "artist_id").agg(
                  F.count_distinct("playlist_id").alias("playlists"),
                  F.count_distinct("track_id").alias("tracks")))
-    return with_dense_rank(reach, ["snapshot_date"], "playlists")
+    return dense_rank_by_values(reach, ["snapshot_date"], "playlists")
 
 
 def album_type_mix(history: DataFrame) -> DataFrame:
