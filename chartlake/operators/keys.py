@@ -95,41 +95,39 @@ def to_history_rows(numbered: DataFrame) -> DataFrame:
             .select(*HISTORY_COLUMNS))
 
 
-def key_in_place(rows: DataFrame, drop_replays: bool = True) -> DataFrame:
-    """Replay removal and numbering inside each snapshot's partition.
-
-    The key order covers every column, so identical rows are adjacent in it:
-    ``rank`` is the position of a row's first copy, a range count to the
-    current row reaches its last copy, and together they give each row's
-    copy count and occurrence without grouping on all columns.  Every
-    window shares the snapshot partitioning and that one sort order, so the
-    plan has a single exchange (on the snapshot) and a single sort.
+def key_snapshots(rows: DataFrame, drop_replays: bool = True) -> DataFrame:
+    """Number every snapshot's rows 1..n, optionally dividing out replays.
+
+    Identical rows are counted first.  That aggregation runs partially in
+    each task before its shuffle, so a snapshot replayed many times shrinks
+    to one row per distinct row before it moves.  Per snapshot, the distinct
+    rows are then sorted once in key order; a running sum of their
+    multiplicities gives each one its range of ``unique_no`` values, and the
+    row is expanded into that range.  A window therefore holds a snapshot's
+    distinct rows (bounded by the playlist's size), never its copies.
     """
-    order = [F.col(c).asc_nulls_last() for c in KEY_ORDER]
-    ordered = Window.partitionBy(*SNAPSHOT).orderBy(*order)
-    through_peers = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    copies = rows.groupBy(*STAGE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     snapshot = Window.partitionBy(*SNAPSHOT)
-    staged = rows.repartition(*SNAPSHOT)
+    ordered = (Window.partitionBy(*SNAPSHOT).orderBy(*[F.col(c).asc_nulls_last() for c in KEY_ORDER])
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     if drop_replays:
-        staged = (staged
-                  .withColumn("_first", F.rank().over(ordered))
-                  .withColumn("_n", F.row_number().over(ordered))
-                  .withColumn("_last", F.count(F.lit(1)).over(through_peers))
-                  .withColumn("_copies", F.col("_last") - F.col("_first") + 1)
-                  .withColumn("_appends", gcd_of(F.collect_set("_copies").over(snapshot)))
-                  .where((F.col("_n") - F.col("_first") + 1) * F.col("_appends") <= F.col("_copies"))
-                  .drop("_first", "_n", "_last", "_copies", "_appends"))
-    return staged.withColumn("unique_no", F.row_number().over(ordered).cast("bigint"))
+        copies = copies.withColumn("_m", (F.col("_copies") / gcd_of(
+            F.collect_set("_copies").over(snapshot))).cast("bigint"))
+    else:
+        copies = copies.withColumn("_m", F.col("_copies"))
+    ends = copies.withColumn("_end", F.sum("_m").over(ordered))
+    return (ends.withColumn("unique_no", F.explode(F.sequence(
+        F.col("_end") - F.col("_m") + 1, F.col("_end"))))
+        .drop("_copies", "_m", "_end"))
 
 
 def keyed_stage(stage: DataFrame) -> DataFrame:
     """Stage rows ready for history: null stamps rejected, replays removed, keyed.
 
-    The plan shuffles once, on the snapshot key; replay removal and numbering
-    then run inside each snapshot's partition.
+    See ``key_snapshots`` for how copies are collapsed before numbering.
     """
     valid = stage.where(F.col(STAMP).isNotNull()).select(*STAGE_COLUMNS)
-    return to_history_rows(key_in_place(valid))
+    return to_history_rows(key_snapshots(valid))
 
 
 def keyed_snapshots(rows: DataFrame) -> DataFrame:
@@ -139,4 +137,4 @@ def keyed_snapshots(rows: DataFrame) -> DataFrame:
     twice, and a playlist whose every item is listed twice must keep both.
     """
     valid = rows.where(F.col(STAMP).isNotNull()).select(*STAGE_COLUMNS)
-    return to_history_rows(key_in_place(valid, drop_replays=False))
+    return to_history_rows(key_snapshots(valid, drop_replays=False))

@@ -106,3 +106,14 @@ def test_replayed_snapshot_is_keyed_once(spark, golden):
     flat, history = golden
     twice = flat.unionByName(flat.where("data_last_refreshed = timestamp_ntz'2025-01-03 07:00:00'"))
     assert keys.keyed_stage(twice).count() == history.count()
+
+
+def test_many_replays_collapse_before_numbering(spark, golden):
+    flat, history = golden
+    first = flat.where("data_last_refreshed = timestamp_ntz'2025-01-03 07:00:00'")
+    storm = flat
+    for _ in range(6):
+        storm = storm.unionByName(first)
+    plan = keys.keyed_stage(storm)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
+    assert sorted(map(tuple, keys.keyed_stage(storm).collect())) == sorted(map(tuple, history.collect()))
