@@ -93,7 +93,7 @@ def connected_components(vertices: DataFrame, pairs: DataFrame,
 
 
 def pagerank(vertices: DataFrame, pairs: DataFrame, damping: float = 0.85,
-             tol: float = 1e-11, check_every: int = 5, max_steps: int = 1000) -> DataFrame:
+             tol: float = 1e-11, steps_per_checkpoint: int = 3, max_rounds: int = 400) -> DataFrame:
     """Weighted PageRank; rank mass of vertices without edges is spread evenly.
 
     The fixed point of r(v) = (1-d)/N + d * (sum over neighbours u of
@@ -104,28 +104,35 @@ def pagerank(vertices: DataFrame, pairs: DataFrame, damping: float = 0.85,
     together with each vertex's change, and every ``check_every`` steps the
     summed change decides whether to stop.
     """
+    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = _both_ways(pairs, "tracks")
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
+    # Edges live partitioned by source and ranks by vertex, with the same
+    # partition count, so joining them each step moves only the ranks' sums.
     edges = _checkpointed(edges.join(out_weight, "src")
-                          .select("src", "dst", (F.col("w") / F.col("total_w")).alias("share")))
+                          .select("src", "dst", (F.col("w") / F.col("total_w")).alias("share"))
+                          .repartition(parts, "src"))
     degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
     nodes = _checkpointed(vertices.join(degree, "id", "left").select(
-        "id", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree")))
+        "id", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"))
+        .repartition(parts, "id"))
     n = nodes.count()
     teleport = (1.0 - damping) / n
 
-    x = _checkpointed(nodes.select("id", F.lit(1.0 / n).alias("x"), F.lit(1.0).alias("change")))
-    for step in range(1, max_steps + 1):
-        inflow = (edges.join(x.select(F.col("id").alias("src"), "x"), "src")
-                  .groupBy(F.col("dst").alias("id"))
-                  .agg(F.sum(F.col("x") * F.col("share")).alias("inflow")))
-        new_x = F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
-        x = _checkpointed(x.join(inflow, "id", "left").select(
-            "id", new_x.alias("x"), F.abs(new_x - F.col("x")).alias("change")))
-        if step % check_every == 0:
-            delta = x.agg(F.sum("change").alias("d")).first()["d"]
-            if delta is None or delta < tol:
-                break
+    x = _checkpointed(nodes.select("id", F.lit(1.0 / n).alias("x"), F.lit(1.0).alias("change"))
+                      .repartition(parts, "id"))
+    for _ in range(max_rounds):
+        for _ in range(steps_per_checkpoint):
+            inflow = (edges.join(x.select(F.col("id").alias("src"), "x"), "src")
+                      .groupBy(F.col("dst").alias("id"))
+                      .agg(F.sum(F.col("x") * F.col("share")).alias("inflow")))
+            new_x = F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
+            x = x.join(inflow, "id", "left").select(
+                "id", new_x.alias("x"), F.abs(new_x - F.col("x")).alias("change"))
+        x = _checkpointed(x.repartition(parts, "id"))
+        delta = x.agg(F.sum("change").alias("d")).first()["d"]
+        if delta is None or delta < tol:
+            break
     total = x.agg(F.sum("x").alias("t")).first()["t"]
     return (x.join(nodes, "id")
             .select(F.col("id").alias("artist_id"), (F.col("x") / F.lit(total)).alias("rank"),
