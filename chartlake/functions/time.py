@@ -8,6 +8,8 @@ zone-less value, so results do not depend on ``spark.sql.session.timeZone``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,23 @@ def stamp_text(ts) -> Column:
         (micros / 1_000_000).cast("int"), micros % 1_000_000))
 
 
+def stamp_literal(value: dt.datetime) -> Column:
+    """A zone-less stamp literal.
+
+    A Python ``datetime`` literal would pass through the Python process's
+    zone and then the session's; its ISO text cast to ``timestamp_ntz`` does
+    not.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def day_range(ts, day: dt.date) -> Column:
+    """``ts`` falls on calendar ``day``: a half-open range Parquet can push down."""
+    start = dt.datetime.combine(day, dt.time())
+    return ((_col(ts) >= stamp_literal(start))
+            & (_col(ts) < stamp_literal(start + dt.timedelta(days=1))))
+
+
 def text_to_stamp(text) -> Column:
     """Parse stamp text back to a microsecond ``timestamp_ntz``; null if unparsable."""
     return _col(text).try_cast("timestamp_ntz")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.time import snapshot_date
+from chartlake.functions.time import snapshot_date, stamp_literal
 
 TS = "data_last_refreshed_ts6"
 EPOCH = dt.date(2025, 1, 1)
@@ -131,7 +131,7 @@ def popularity_trend_slope(history: DataFrame) -> DataFrame:
 
 def playlist_state_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each playlist's tracks in its latest snapshot at or before ``as_of``."""
-    before = history.where(F.col(TS) <= F.lit(as_of).cast("timestamp_ntz"))
+    before = history.where(F.col(TS) <= stamp_literal(as_of))
     latest = before.groupBy("playlist_id").agg(F.max(TS).alias(TS))
     rows = (before.join(latest, ["playlist_id", TS], "left_semi")
             .where(F.col("track_id").isNotNull()))
