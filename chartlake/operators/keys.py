@@ -81,12 +81,6 @@ def replay_audit(stage: DataFrame) -> DataFrame:
                     .alias("rows_per_append")))
 
 
-def number_snapshot_rows(rows: DataFrame) -> DataFrame:
-    """Add ``unique_no``: 1..n within each snapshot in the key's total order."""
-    w = Window.partitionBy(*SNAPSHOT).orderBy(*[F.col(c).asc_nulls_last() for c in KEY_ORDER])
-    return rows.withColumn("unique_no", F.row_number().over(w).cast("bigint"))
-
-
 def to_history_rows(numbered: DataFrame) -> DataFrame:
     """History layout: typed stamp, key, stamp text, then the stage columns."""
     return (numbered
