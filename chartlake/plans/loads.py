@@ -75,6 +75,15 @@ FROM n
 CREATE_HISTORY_SQL = KEYED_STAGE_SQL
 
 
+def keyed_stage_view(spark: SparkSession, root: str) -> DataFrame:
+    """Stage as the keyed view the merge reads: key, stamp text and stage columns."""
+    stage_table.register_keyed_view(tables.stage_rows(spark, root), "keyed_stage")
+    return spark.table("keyed_stage")
+
+
+KEYED_STAGE_VIEW_SQL = f"SELECT * EXCLUDE (data_last_refreshed_ts6) FROM ({KEYED_STAGE_SQL})"
+
+
 def merge_history(spark: SparkSession, root: str) -> DataFrame:
     """Merge keyed stage into a copy of history; return the rows inserted.
 

@@ -229,3 +229,23 @@ SELECT p.playlist_id, p.snapshot_ts, p.track_id, p.position, q.position AS prev_
 FROM p JOIN s USING (playlist_id, snapshot_ts)
 LEFT JOIN p q ON q.playlist_id = p.playlist_id AND q.snapshot_ts = s.prev_ts AND q.track_id = p.track_id
 """
+
+
+def explode_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every item of every landed snapshot, with its chart position."""
+    return documents.playlist_items(tables.playlist_snapshots(spark, root))
+
+
+EXPLODE_ITEMS_SQL = """
+WITH f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY playlist_id, snapshot_ts ORDER BY landed_at) AS rn
+    FROM playlist_snapshots WHERE snapshot_ts IS NOT NULL) WHERE rn = 1),
+i AS (
+  SELECT playlist_id, snapshot_ts, unnest(tracks.items) AS item,
+         unnest(range(1, len(tracks.items) + 1)) AS pos FROM f)
+SELECT playlist_id, snapshot_ts, CAST(pos AS INTEGER) AS position, item.added_at AS added_at,
+       item.track.id AS track_id, item.track.name AS track_name,
+       CAST(coalesce(len(item.track.artists), 0) AS INTEGER) AS artists
+FROM i
+"""

@@ -14,6 +14,7 @@ CASES = [
     (loads.dedupe_stage_rows, loads.DEDUPE_STAGE_ROWS_SQL),
     (loads.register_and_repair_stage, loads.REGISTER_AND_REPAIR_STAGE_SQL),
     (loads.drop_stage_day, loads.DROP_STAGE_DAY_SQL),
+    (loads.keyed_stage_view, loads.KEYED_STAGE_VIEW_SQL),
 ]
 
 

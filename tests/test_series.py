@@ -18,6 +18,7 @@ CASES = [
     (series.scan_day_partition, series.SCAN_DAY_PARTITION_SQL),
     (series.late_arrival_report, series.LATE_ARRIVAL_REPORT_SQL),
     (series.track_rank_movement, series.TRACK_RANK_MOVEMENT_SQL),
+    (series.explode_items, series.EXPLODE_ITEMS_SQL),
 ]
 
 
