@@ -92,6 +92,10 @@ def connected_components(vertices: DataFrame, pairs: DataFrame,
             .select(F.col("id").alias("artist_id"), F.col("label").alias("component"), "size"))
 
 
+# Edges handled by one task per PageRank step.
+EDGES_PER_TASK = 2_000_000
+
+
 def pagerank(vertices: DataFrame, pairs: DataFrame, damping: float = 0.85,
              tol: float = 1e-11, steps_per_checkpoint: int = 3, max_rounds: int = 400) -> DataFrame:
     """Weighted PageRank; rank mass of vertices without edges is spread evenly.
@@ -104,14 +108,17 @@ def pagerank(vertices: DataFrame, pairs: DataFrame, damping: float = 0.85,
     together with each vertex's change, and every ``check_every`` steps the
     summed change decides whether to stop.
     """
-    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = _both_ways(pairs, "tracks")
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
+    edges = _checkpointed(edges.join(out_weight, "src")
+                          .select("src", "dst", (F.col("w") / F.col("total_w")).alias("share")))
     # Edges live partitioned by source and ranks by vertex, with the same
     # partition count, so joining them each step moves only the ranks' sums.
-    edges = _checkpointed(edges.join(out_weight, "src")
-                          .select("src", "dst", (F.col("w") / F.col("total_w")).alias("share"))
-                          .repartition(parts, "src"))
+    # The count follows the graph's size (about EDGES_PER_TASK edges a task),
+    # capped by the session's shuffle partitions.
+    cap = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(cap, -(-edges.count() // EDGES_PER_TASK)))
+    edges = _checkpointed(edges.repartition(parts, "src"))
     degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
     nodes = _checkpointed(vertices.join(degree, "id", "left").select(
         "id", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"))
