@@ -35,9 +35,10 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf_dir(data_root, request):
+    """The sf0.01 tables, then their small copy with nulls, repeats and duplicate keys."""
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="session")

@@ -21,7 +21,8 @@ def test_versions_match_sql(spark, sf_dir, duck):
 
 
 def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()),
+                  key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
 def test_dimension_upsert_is_idempotent_and_order_free(spark, sf_dir, tmp_path):
