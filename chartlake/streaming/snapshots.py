@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartlake.functions.time import day_label
+from chartlake.functions.time import day_label, stamp_literal
 from chartlake.operators import documents
 from chartlake.operators.ranking import keep_leaders
 from chartlake.schemas import DOCUMENT
@@ -42,10 +42,18 @@ SEEN = T.StructType([
 
 def _new_snapshots(spark: SparkSession, batch: DataFrame, seen_root: str, epoch_id: int,
                    seen_schema: T.StructType) -> DataFrame:
-    """This batch's first landings of snapshots no earlier epoch has seen."""
+    """This batch's first landings of snapshots no earlier epoch has seen.
+
+    Earlier epochs are read only within the batch's stamp range, a filter
+    Parquet applies from its column statistics.
+    """
     first = documents.first_landings(batch)
-    seen = read_epochs(spark, seen_root, seen_schema, before=epoch_id).select(*SNAPSHOT)
-    return first.join(seen, SNAPSHOT, "left_anti")
+    bounds = batch.agg(F.min("snapshot_ts").alias("lo"), F.max("snapshot_ts").alias("hi")).first()
+    seen = read_epochs(spark, seen_root, seen_schema, before=epoch_id)
+    if bounds["lo"] is not None:
+        seen = seen.where(F.col("snapshot_ts").between(stamp_literal(bounds["lo"]),
+                                                       stamp_literal(bounds["hi"])))
+    return first.join(seen.select(*SNAPSHOT), SNAPSHOT, "left_anti")
 
 
 def dedupe_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, root: str) -> None:
