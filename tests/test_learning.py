@@ -41,9 +41,9 @@ def test_genre_suggestions_beat_majority_on_held_out_artists(spark, sf_dir):
                                 .otherwise(F.col("genres")))
     got = learning.genre_clusters(hidden, history).where(F.col("source") == "neighbours")
     truth = artists.where(held & (F.size("genres") > 0)).select("artist_id", "genres")
-    judged = got.join(truth, "artist_id").select(
+    scored = got.join(truth, "artist_id").select(
         F.array_contains("genres", F.col("genre_group")).alias("hit"))
-    rows = judged.collect()
+    rows = scored.collect()
     assert rows, "no held-out artist reached by propagation"
     accuracy = sum(r.hit for r in rows) / len(rows)
     majority = (artists.where(~held).select(F.explode("genres").alias("g")).groupBy("g").count()
