@@ -9,9 +9,11 @@ about one row per snapshot rather than one per credit.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.ordering import with_previous
+
 TS = "data_last_refreshed_ts6"
 LATEST = ["track_name", "duration_ms", "album_name", "album_type", "release_date", "popularity"]
 VERSIONED = ["track_name", "duration_ms", "album_name"]
@@ -79,22 +81,28 @@ def value_runs(history: DataFrame) -> DataFrame:
     runs = (per_snapshot.select("track_id", TS, "playlist_id",
                                 F.explode(F.filter("rs", starts)).alias("r"))
             .select("track_id", TS, "playlist_id", "r.*"))
-    w = Window.partitionBy("track_id").orderBy(*[F.col(c) for c in ORDER])
-    changed = (F.row_number().over(w) == 1) | ~(
-        _same(F.col("track_name"), F.lag("track_name").over(w))
-        & _same(F.col("duration_ms"), F.lag("duration_ms").over(w))
-        & _same(F.col("album_name"), F.lag("album_name").over(w)))
-    return (runs.withColumn("_starts", changed).where("_starts")
+    order = [F.col(c).asc_nulls_last() for c in ORDER]
+    linked = with_previous(runs, ["track_id"], order, VERSIONED)
+    changed = ~F.col("prev__exists") | ~(
+        _same(F.col("track_name"), F.col("prev_track_name"))
+        & _same(F.col("duration_ms"), F.col("prev_duration_ms"))
+        & _same(F.col("album_name"), F.col("prev_album_name")))
+    return (linked.where(changed)
             .select("track_id", F.col(TS).alias("valid_from"),
                     F.col("playlist_id").alias("from_playlist"),
                     F.col("unique_no").alias("from_unique_no"), *VERSIONED))
 
 
 def close_versions(starts: DataFrame) -> DataFrame:
-    """Give each version its end: the next version's start, null for the open one."""
-    w = Window.partitionBy("track_id").orderBy(*START_ORDER)
-    return (starts.withColumn("valid_to", F.lead("valid_from").over(w))
-            .withColumn("is_current", F.lead("valid_from").over(w).isNull())
+    """Give each version its end: the next version's start, null for the open one.
+
+    The next start is the previous one in descending order, found without a
+    per-track window (see ``with_previous``).
+    """
+    order = [F.col(c).desc_nulls_last() for c in START_ORDER]
+    linked = with_previous(starts, ["track_id"], order, ["valid_from"], prefix="next_")
+    return (linked.withColumn("valid_to", F.col("next_valid_from"))
+            .withColumn("is_current", ~F.col("next__exists"))
             .select(*STORED_VERSION_COLUMNS))
 
 
@@ -116,8 +124,11 @@ def merge_versions(current: DataFrame | None, incoming_history: DataFrame) -> Da
         return close_versions(new_starts)
     open_v = current.where(F.col("is_current")).select(
         "track_id", F.lit(True).alias("_has_open"), *[F.col(c).alias(f"o_{c}") for c in VERSIONED])
-    w = Window.partitionBy("track_id").orderBy(*START_ORDER)
-    first_new = new_starts.withColumn("_k", F.row_number().over(w))
+    first_key = (new_starts.groupBy("track_id")
+                 .agg(F.min(F.struct(*START_ORDER)).alias("_first")))
+    first_new = (new_starts.join(first_key, "track_id")
+                 .withColumn("_k", F.when(F.struct(*START_ORDER) == F.col("_first"), 1).otherwise(2))
+                 .drop("_first"))
     joined = first_new.join(open_v, "track_id", "left")
     same_values = (_same(F.col("track_name"), F.col("o_track_name"))
                    & _same(F.col("duration_ms"), F.col("o_duration_ms"))

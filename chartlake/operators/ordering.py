@@ -31,3 +31,39 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + local + 1).cast("bigint"))
             .drop("_part", "_mono", "_offset"))
+
+
+def with_previous(df: DataFrame, key: list[str], order: list[Column], values: list[str],
+                  prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + v``: each value of the previous row with the same key, in ``order``.
+
+    A window partitioned by ``key`` would put every row of one key in one
+    task.  Instead the rows are range-partitioned on (key, order), so a
+    very large key spans many evenly sized partitions; ``lag`` runs inside
+    each partition, and each partition's first row takes the last row of the
+    nearest non-empty partition before it (one row per partition, so that
+    table stays small) when the key matches.  ``order`` must be total
+    within a key.
+    """
+    shared_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(*[F.col(k).asc_nulls_last() for k in key], *order)
+              .sortWithinPartitions(*[F.col(k).asc_nulls_last() for k in key], *order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id())
+              .checkpoint())
+    carried = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(key)],
+                       *[F.col(v).alias(f"v{i}") for i, v in enumerate(values)])
+    local = ranged.withColumn("_lag", F.lag(carried).over(Window.partitionBy("_part").orderBy("_pos")))
+    tails = ranged.groupBy("_part").agg(F.max_by(carried, "_pos").alias("_tail"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select("_part", F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
+    joined = local.join(F.broadcast(carry), "_part", "left")
+    prev = F.coalesce(F.col("_lag"), F.col("_carry"))
+    same_key = F.lit(True)
+    for i, k in enumerate(key):
+        same_key = same_key & prev[f"k{i}"].eqNullSafe(F.col(k))
+    out = joined
+    for i, v in enumerate(values):
+        out = out.withColumn(f"{prefix}{v}", F.when(prev.isNotNull() & same_key, prev[f"v{i}"]))
+    return out.withColumn(f"{prefix}_exists", prev.isNotNull() & same_key).drop(
+        "_part", "_pos", "_lag", "_carry")
