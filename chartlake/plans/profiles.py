@@ -175,6 +175,19 @@ def artist_name_variants(spark: SparkSession, root: str) -> DataFrame:
                                          tables.artists(spark, root))
 
 
+ARTIST_NAME_VARIANTS_SQL = """
+WITH p AS (
+  SELECT DISTINCT artist_id, artist_name FROM history_rows
+  WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL),
+v AS (
+  SELECT artist_id, count(*) AS n, list_sort(list(artist_name)) AS names,
+         count(DISTINCT lower(regexp_replace(nfc_normalize(artist_name), '^\\s+|\\s+$', '', 'g'))) AS normal_forms
+  FROM p GROUP BY artist_id HAVING count(*) >= 2)
+SELECT v.artist_id, n, names, normal_forms, a.name AS catalog_name
+FROM v LEFT JOIN artists a ON a.artist_id = v.artist_id
+"""
+
+
 def orphan_artist_ids(spark: SparkSession, root: str) -> DataFrame:
     """Credited artist ids missing from the artist catalog."""
     return profiles.orphan_artist_ids(tables.history_rows(spark, root),

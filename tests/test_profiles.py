@@ -19,6 +19,7 @@ CASES = [
     (profiles.orphan_artist_ids, profiles.ORPHAN_ARTIST_IDS_SQL),
     (profiles.stamp_text_round_trip, profiles.STAMP_TEXT_ROUND_TRIP_SQL),
     (profiles.history_in_key_order, profiles.HISTORY_IN_KEY_ORDER_SQL),
+    (profiles.artist_name_variants, profiles.ARTIST_NAME_VARIANTS_SQL),
 ]
 
 
