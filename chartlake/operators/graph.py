@@ -96,17 +96,29 @@ def connected_components(vertices: DataFrame, pairs: DataFrame,
 EDGES_PER_TASK = 2_000_000
 
 
+def chebyshev_weights(rho: float, steps: int) -> list[float]:
+    """Weights of the Chebyshev semi-iterative method for a spectrum in [-rho, rho]."""
+    weights = [1.0, 2.0 / (2.0 - rho * rho)]
+    while len(weights) < steps:
+        weights.append(1.0 / (1.0 - rho * rho * weights[-1] / 4.0))
+    return weights[:steps]
+
+
 def pagerank(vertices: DataFrame, pairs: DataFrame, damping: float = 0.85,
              tol: float = 1e-11, steps_per_checkpoint: int = 3, max_rounds: int = 400) -> DataFrame:
     """Weighted PageRank; rank mass of vertices without edges is spread evenly.
 
     The fixed point of r(v) = (1-d)/N + d * (sum over neighbours u of
     r(u) w(u,v) / W(u) + D/N), with D the rank held by vertices without
-    edges, equals the fixed point of the same update without the D/N term,
-    rescaled to sum to 1.  That form needs no global sum per step.  Each
-    step is checkpointed (a shallow plan plans fast; a deep one does not)
-    together with each vertex's change, and every ``check_every`` steps the
-    summed change decides whether to stop.
+    edges, equals the fixed point of x = (1-d)/N + d * P'x (the same update
+    without the D/N term) rescaled to sum to 1, so no global sum is needed
+    per step.  On an undirected weighted graph P = D^-1 W is similar to a
+    symmetric matrix, so d * P' has a real spectrum within [-d, d], and the
+    Chebyshev semi-iterative method reaches the fixed point at a rate of
+    about d / (1 + sqrt(1 - d^2)) per step (0.56 for d = 0.85) instead of d.
+    A few steps are chained per checkpoint (shallow plans plan fast; deep
+    ones do not) and the summed change after each checkpoint decides
+    whether to stop.
     """
     edges = _both_ways(pairs, "tracks")
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
@@ -125,17 +137,23 @@ def pagerank(vertices: DataFrame, pairs: DataFrame, damping: float = 0.85,
         .repartition(parts, "id"))
     n = nodes.count()
     teleport = (1.0 - damping) / n
+    weights = chebyshev_weights(damping, max_rounds * steps_per_checkpoint)
 
-    x = _checkpointed(nodes.select("id", F.lit(1.0 / n).alias("x"), F.lit(1.0).alias("change"))
-                      .repartition(parts, "id"))
+    x = _checkpointed(nodes.select("id", F.lit(1.0 / n).alias("x"), F.lit(1.0 / n).alias("x_prev"),
+                                   F.lit(1.0).alias("change")).repartition(parts, "id"))
+    step = 0
     for _ in range(max_rounds):
         for _ in range(steps_per_checkpoint):
             inflow = (edges.join(x.select(F.col("id").alias("src"), "x"), "src")
                       .groupBy(F.col("dst").alias("id"))
                       .agg(F.sum(F.col("x") * F.col("share")).alias("inflow")))
-            new_x = F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
+            jacobi = F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
+            omega = weights[step]
+            new_x = F.lit(omega) * (jacobi - F.col("x_prev")) + F.col("x_prev")
             x = x.join(inflow, "id", "left").select(
-                "id", new_x.alias("x"), F.abs(new_x - F.col("x")).alias("change"))
+                "id", new_x.alias("x"), F.col("x").alias("x_prev"),
+                F.abs(new_x - F.col("x")).alias("change"))
+            step += 1
         x = _checkpointed(x.repartition(parts, "id"))
         delta = x.agg(F.sum("change").alias("d")).first()["d"]
         if delta is None or delta < tol:
