@@ -90,3 +90,18 @@ def test_pagerank_matches_dense_power_iteration(spark, small_dir):
 def test_components_match_sql(spark, sf_dir, duck):
     assert_same_rows(graphs.artist_collaboration_components(spark, sf_dir), duck,
                      graphs.ARTIST_COLLABORATION_COMPONENTS_SQL)
+
+
+def test_pagerank_on_star_chain_and_isolated_vertices(spark):
+    # Made-up graph: a hub linked to 30 artists, a 6-artist chain, 3 isolated artists.
+    ids = ["hub"] + [f"s{i:02d}" for i in range(30)] + [f"c{i}" for i in range(6)] + ["i0", "i1", "i2"]
+    pairs = [("hub", f"s{i:02d}", 1 + i % 4) for i in range(30)]
+    pairs += [(f"c{i}", f"c{i + 1}", 2) for i in range(5)]
+    want, degree = _dense_pagerank(ids, pairs)
+    vertices = spark.createDataFrame([(i,) for i in ids], "id string")
+    edges = spark.createDataFrame(pairs, "artist_a string, artist_b string, tracks long")
+    got = graph.pagerank(vertices, edges).collect()
+    assert len(got) == len(ids)
+    for r in got:
+        assert r["rank"] == pytest.approx(want[r.artist_id], rel=1e-8)
+        assert r.degree == degree[r.artist_id]
