@@ -62,10 +62,15 @@ def chart_exit_prediction(history: DataFrame, cutoff: dt.date) -> DataFrame:
     examples = exit_examples(history).cache()
     train = examples.where(F.col("snapshot_ts").cast("date") < F.lit(cutoff))
     test = examples.where(F.col("snapshot_ts").cast("date") >= F.lit(cutoff))
+    # Exits are rare; weighting each class by the other's share keeps the
+    # predicted flag from always saying "stays".
+    share = train.agg(F.avg("label").alias("p")).first()["p"] or 0.5
+    train = train.withColumn("weight", F.when(F.col("label") == 1.0, 1.0 - share).otherwise(share))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                           maxIter=50, regParam=0.01),
     ]).fit(train)
     scored = model.transform(test)
     result = scored.select(
