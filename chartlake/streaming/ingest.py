@@ -32,7 +32,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, history_r
                 .select("playlist_id", F.col("data_last_refreshed_ts6").alias("snapshot_ts"))
                 .distinct())
         fresh = first.join(seen, ["playlist_id", "snapshot_ts"], "left_anti")
-        keyed = keys.keyed_snapshots(documents.flatten(fresh))
+        # Each new snapshot is one landed document, so no snapshot is oversized.
+        keyed = keys.keyed_snapshots(documents.flatten(fresh), hot_rows=None)
         keyed.write.mode("overwrite").parquet(load_dir)
     rows = spark.read.parquet(load_dir).select(*HISTORY_COLUMNS)
     dates = [r[0] for r in rows.select(F.col("data_last_refreshed_ts6").cast("date"))

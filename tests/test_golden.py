@@ -117,3 +117,21 @@ def test_many_replays_collapse_before_numbering(spark, golden):
     plan = keys.keyed_stage(storm)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
     assert sorted(map(tuple, keys.keyed_stage(storm).collect())) == sorted(map(tuple, history.collect()))
+
+
+def test_hot_snapshots_numbered_across_tasks_match_windows(spark, golden):
+    flat, history = golden
+    replayed = flat.unionByName(flat.where("data_last_refreshed = timestamp_ntz'2025-01-03 07:00:00'"))
+    # A threshold of 4 rows marks every made-up snapshot as hot.
+    spread = keys.keyed_stage(replayed, hot_rows=4)
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, history.collect()))
+    mixed = keys.keyed_snapshots(flat, hot_rows=4)
+    assert sorted(map(tuple, mixed.collect())) == sorted(map(tuple, history.collect()))
+
+
+def test_hot_split_matches_windows_on_real_stage(spark, small_dir):
+    from chartlake.sources import tables
+    stage = tables.stage_rows(spark, small_dir)
+    want = sorted(map(tuple, keys.keyed_stage(stage).collect()), key=str)
+    got = sorted(map(tuple, keys.keyed_stage(stage, hot_rows=40).collect()), key=str)
+    assert got == want
