@@ -53,9 +53,18 @@ def row_copies(stage: DataFrame) -> DataFrame:
 
 
 def with_replay_factor(copies: DataFrame) -> DataFrame:
-    """Add ``appends``: the gcd of ``copies`` over each snapshot's distinct rows."""
-    w = Window.partitionBy(*SNAPSHOT)
-    return copies.withColumn("appends", gcd_of(F.collect_set("copies").over(w)))
+    """Add ``appends``: the gcd of ``copies`` over each snapshot's distinct rows.
+
+    The factor is an aggregate per snapshot (partial sets of counts merge
+    across tasks) joined back on the snapshot key, so no task has to hold a
+    whole snapshot; a very large snapshot makes a skewed join key, which
+    adaptive execution splits.
+    """
+    factors = (copies.groupBy(*[F.col(c).alias(f"_k_{c}") for c in SNAPSHOT])
+               .agg(gcd_of(F.collect_set("copies")).alias("appends")))
+    # A null stamp is a snapshot of its own, so the keys match null-safely.
+    on = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in SNAPSHOT]
+    return copies.join(factors, on).drop(*[f"_k_{c}" for c in SNAPSHOT])
 
 
 def dedupe_replays(stage: DataFrame) -> DataFrame:
