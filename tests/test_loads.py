@@ -21,3 +21,26 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_load_matches_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
+
+
+def test_loading_in_date_batches_equals_loading_at_once(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from chartlake.operators import keys
+    from chartlake.sources import history, tables
+    stage = tables.stage_rows(spark, small_dir)
+    stamp = F.col("data_last_refreshed")
+    cuts = [dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1)]
+    batches = [stage.where(stamp < cuts[0]),
+               stage.where((stamp >= cuts[0]) & (stamp < cuts[1])),
+               stage.where(stamp >= cuts[1])]
+    path = str(tmp_path / "history")
+    for batch in batches:
+        history.merge_into_history(spark, keys.keyed_stage(batch), path)
+    again = history.merge_into_history(spark, keys.keyed_stage(stage), path)
+    assert again.count() == 0
+    stepwise = sorted(map(tuple, history.read_history(spark, path).collect()), key=str)
+    at_once = sorted(map(tuple, keys.keyed_stage(stage).collect()), key=str)
+    assert stepwise == at_once
