@@ -20,11 +20,14 @@ from chartlake.sources.files import path_exists
 from chartlake.streaming.epochs import document_stream, run_available, write_epoch
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, history_root: str,
-                 quarantine_root: str, name: str) -> None:
-    """Load one micro-batch of documents into history, idempotently."""
-    load_dir = f"{history_root.rstrip('/')}/_loads/{name}-{int(epoch_id)}"
-    if not path_exists(spark, f"{load_dir}/_SUCCESS"):
+def _stage_batch(spark: SparkSession, batch: DataFrame, load_dir: str, history_root: str,
+                 quarantine_root: str, epoch_id: int) -> None:
+    """Quarantine null stamps and key this batch's new snapshots into ``load_dir``.
+
+    ``batch`` is persisted by the caller because several actions read it;
+    it is released here once the keyed rows are written.
+    """
+    try:
         write_epoch(batch.where(F.col("snapshot_ts").isNull()), quarantine_root, epoch_id)
         first = documents.first_landings(batch)
         dates = [r[0] for r in first.select(F.col("snapshot_ts").cast("date")).distinct().collect()]
@@ -35,6 +38,16 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, history_r
         # Each new snapshot is one landed document, so no snapshot is oversized.
         keyed = keys.keyed_snapshots(documents.flatten(fresh), hot_rows=None)
         keyed.write.mode("overwrite").parquet(load_dir)
+    finally:
+        batch.unpersist()
+
+
+def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, history_root: str,
+                 quarantine_root: str, name: str) -> None:
+    """Load one micro-batch of documents into history, idempotently."""
+    load_dir = f"{history_root.rstrip('/')}/_loads/{name}-{int(epoch_id)}"
+    if not path_exists(spark, f"{load_dir}/_SUCCESS"):
+        _stage_batch(spark, batch.persist(), load_dir, history_root, quarantine_root, epoch_id)
     rows = spark.read.parquet(load_dir).select(*HISTORY_COLUMNS)
     dates = [r[0] for r in rows.select(F.col("data_last_refreshed_ts6").cast("date"))
              .distinct().collect()]

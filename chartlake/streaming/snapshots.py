@@ -58,13 +58,16 @@ def _new_snapshots(spark: SparkSession, batch: DataFrame, seen_root: str, epoch_
 
 def dedupe_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, root: str) -> None:
     """Emit first arrivals once; log every copy for the per-snapshot count."""
-    valid = batch.where(F.col("snapshot_ts").isNotNull())
-    fresh = _new_snapshots(spark, valid, f"{root}/first", epoch_id, FIRST)
-    write_epoch(fresh.select(*SNAPSHOT, F.col("landed_at").alias("first_landed"),
-                             F.coalesce(F.size("tracks.items"), F.lit(0)).cast("int").alias("items")),
-                f"{root}/first", epoch_id)
-    write_epoch(valid.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).alias("copies")),
-                f"{root}/copies", epoch_id)
+    valid = batch.where(F.col("snapshot_ts").isNotNull()).persist()
+    try:
+        fresh = _new_snapshots(spark, valid, f"{root}/first", epoch_id, FIRST)
+        write_epoch(fresh.select(*SNAPSHOT, F.col("landed_at").alias("first_landed"),
+                                 F.coalesce(F.size("tracks.items"), F.lit(0)).cast("int")
+                                 .alias("items")), f"{root}/first", epoch_id)
+        write_epoch(valid.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).alias("copies")),
+                    f"{root}/copies", epoch_id)
+    finally:
+        valid.unpersist()
 
 
 def snapshot_dedupe(spark: SparkSession, source: str, root: str, checkpoint: str,
