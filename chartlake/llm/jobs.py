@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import packing, simhash, sketch, topk, warc
+from chartlake.llm import bpe, packing, quality, simhash, sketch, topk, toxicity, warc
+from chartlake.llm.labelled import labelled_sample, remainder
 from chartlake.session import run_dir
 from chartlake.sources.tables import read_table
 
@@ -42,3 +46,41 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how alike they are."""
     return sketch.edited_fingerprints(read_table(spark, root, "documents"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learned from the labelled documents outside the held-out fold."""
+    sample = labelled_sample(docs, labels, "toxic", remainder(4) != 2)
+    return toxicity.fit(sample["text"].tolist(), sample["label"].to_numpy())
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, with its worst sentence."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity_model(docs, read_table(spark, root, "labels"))
+    return toxicity.score(docs, model).withColumn("held_out", remainder(4) == 2).select(
+        "doc_id", "held_out", "score", "predicted", "worst_sentence", "worst_score")
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """Learned from the labelled documents outside the held-out fold."""
+    sample = labelled_sample(docs, labels, "quality", remainder(5) != 0)
+    lengths = sample["n_chars"].fillna(sample["text"].str.len()).to_numpy("int64")
+    return quality.fit(sample["text"].tolist(), lengths, sample["label"].to_numpy())
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document."""
+    docs = read_table(spark, root, "documents")
+    model = quality_model(docs, read_table(spark, root, "labels"))
+    return quality.score(docs, model).withColumn("held_out", remainder(5) == 0).select(
+        "doc_id", "held_out", "score", "predicted")
+
+
+def encoded_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded again.
+
+    ``tokenizer`` is a tokenizer file; by default byte_bpe_50k.json in the folder TOKENIZER_DIR.
+    """
+    path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return bpe.encoded(read_table(spark, root, "documents"), path.read_text(encoding="utf-8"))

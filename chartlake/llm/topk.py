@@ -93,11 +93,13 @@ def _searched(queries: DataFrame, vectors: DataFrame, keys: list[str], k: int) -
         found = []
         if len(asked) and len(held):
             tree = KdTree(np.stack(held["vec"].to_numpy()).astype(np.int64), held["id"].to_numpy())
-            for own, query, bound in zip(asked["id"], asked["vec"], asked["bound"]):
+            for own, query, bound in zip(asked["own"], asked["query"], asked["bound"]):
                 found += [(own, i, s) for s, i in tree.search(np.asarray(query, np.int64), own, k, bound)]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
 
-    return queries.groupBy(*keys).cogroup(vectors.groupBy(*keys)).applyInPandas(
+    named = queries.select(F.col("id").alias("own"), F.col("vec").alias("query"), "bound",
+                           *[F.col(key).alias(key) for key in keys])
+    return named.groupBy(*keys).cogroup(vectors.groupBy(*keys)).applyInPandas(
         search, "query_id bigint, vec_id bigint, score bigint")
 
 
