@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import bpe, packing, quality, simhash, sketch, topk, toxicity, warc
+from chartlake.llm import bpe, packing, quality, repeats, simhash, sketch, topk, toxicity, warc
 from chartlake.llm.labelled import labelled_sample, remainder
 from chartlake.session import run_dir
 from chartlake.sources.tables import read_table
@@ -84,3 +84,10 @@ def encoded_documents(spark: SparkSession, root: str, tokenizer: str | None = No
     """
     path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return bpe.encoded(read_table(spark, root, "documents"), path.read_text(encoding="utf-8"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere too."""
+    cut = repeats.without_repeats(read_table(spark, root, "documents"), length=200)
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
