@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import bpe, packing, quality, repeats, simhash, sketch, topk, toxicity, warc
+from chartlake.llm import bpe, packing, quality, repeats, simhash, sketch, suffix_tree, topk, toxicity, warc
 from chartlake.llm.labelled import labelled_sample, remainder
 from chartlake.session import run_dir
 from chartlake.sources.tables import read_table
@@ -91,3 +91,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     cut = repeats.without_repeats(read_table(spark, root, "documents"), length=200)
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model learned from four fifths of them."""
+    return suffix_tree.score(read_table(spark, root, "documents"), remainder(5) == 1)
