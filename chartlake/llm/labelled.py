@@ -23,7 +23,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from:
     ``characters``: both bound what the driver receives.  Only fitting uses this
     sample; every document is scored.
     """
-    marked = labels.where(learn_from & F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
+    marked = (labels.where(learn_from & F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
     short = docs.where(F.length("text") <= characters).select("doc_id", "text", "n_chars")
-    return (short.join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-            .select("text", "n_chars", "label").toPandas())
+    return short.join(F.broadcast(marked), "doc_id").select("text", "n_chars", "label").toPandas()
