@@ -99,22 +99,6 @@ def to_history_rows(numbered: DataFrame) -> DataFrame:
             .select(*HISTORY_COLUMNS))
 
 
-# Rows above which one snapshot is numbered across many tasks instead of one.
-HOT_SNAPSHOT_ROWS = 2_000_000
-
-
-def _multiplicities(copies: DataFrame, drop_replays: bool, factors: DataFrame | None = None) -> DataFrame:
-    """Add ``_m``: how many keyed rows each distinct row becomes."""
-    if not drop_replays:
-        return copies.withColumn("_m", F.col("_copies"))
-    if factors is None:
-        appends = gcd_of(F.collect_set("_copies").over(Window.partitionBy(*SNAPSHOT)))
-        return copies.withColumn("_m", (F.col("_copies") / appends).cast("bigint"))
-    return (copies.join(factors, SNAPSHOT)
-            .withColumn("_m", (F.col("_copies") / F.col("_appends")).cast("bigint"))
-            .drop("_appends"))
-
-
 def _expand(ends: DataFrame) -> DataFrame:
     """Turn (row, multiplicity, last key) into rows numbered end - m + 1 .. end."""
     return (ends.withColumn("unique_no", F.explode(F.sequence(
@@ -122,31 +106,31 @@ def _expand(ends: DataFrame) -> DataFrame:
         .select(*STAGE_COLUMNS, "unique_no"))
 
 
-def _number_in_windows(copies: DataFrame, drop_replays: bool) -> DataFrame:
-    """Number snapshots whose distinct rows fit one task: one window per snapshot."""
-    ordered = (Window.partitionBy(*SNAPSHOT).orderBy(*[F.col(c).asc_nulls_last() for c in KEY_ORDER])
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    sized = _multiplicities(copies, drop_replays)
-    return _expand(sized.withColumn("_end", F.sum("_m").over(ordered)))
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each distinct stage row once, with ``_m``, how often it occurs; counted in each task before moving."""
+    return rows.groupBy(*STAGE_COLUMNS).agg(F.count(F.lit(1)).alias("_m"))
 
 
-def _number_across_tasks(copies: DataFrame, drop_replays: bool, hot: DataFrame) -> DataFrame:
-    """Number very large snapshots with a range-partitioned prefix sum.
+def key_snapshots(rows: DataFrame, drop_replays: bool = True) -> DataFrame:
+    """Number every snapshot's rows 1..n, optionally dividing out replays.
 
-    Rows are range-partitioned on (snapshot, key order), so one snapshot
-    spans many evenly sized partitions.  Each partition sums multiplicities
+    Identical rows are counted first.  That aggregation runs partially in
+    each task before its shuffle, so a snapshot replayed many times shrinks
+    to one row per distinct row before it moves.  The distinct rows, with
+    their multiplicities, are then numbered by a prefix sum: they are
+    range-partitioned on (snapshot, key order), so a snapshot of any size
+    spans evenly sized partitions.  Each partition sums multiplicities
     locally; per (partition, snapshot) totals, one row each, give every
-    partition the offset of the rows before it, and offset plus local
-    running sum is each row's last key.
+    partition the offset of the rows before it.  Offset plus local running
+    sum is each row's last key, and the row is expanded into its range.
     """
-    factors = None
+    sized = distinct_rows(rows)
     if drop_replays:
-        factors = (copies.groupBy(*SNAPSHOT)
-                   .agg(gcd_of(F.collect_set("_copies")).alias("_appends")))
-        factors = factors.join(F.broadcast(hot), SNAPSHOT, "left_semi")
-    sized = _multiplicities(copies, drop_replays, factors)
+        appends = sized.groupBy(*SNAPSHOT).agg(gcd_of(F.collect_set("_m")).alias("_appends"))
+        sized = (sized.join(appends, SNAPSHOT)
+                 .withColumn("_m", (F.col("_m") / F.col("_appends")).cast("bigint")).drop("_appends"))
     order = [F.col(c).asc_nulls_last() for c in (*SNAPSHOT, *KEY_ORDER)]
-    shared_dir(copies.sparkSession)
+    shared_dir(rows.sparkSession)
     ranged = (sized.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())
@@ -163,53 +147,20 @@ def _number_across_tasks(copies: DataFrame, drop_replays: bool, hot: DataFrame)
     return _expand(ends)
 
 
-def key_snapshots(rows: DataFrame, drop_replays: bool = True,
-                  hot_rows: int | None = HOT_SNAPSHOT_ROWS) -> DataFrame:
-    """Number every snapshot's rows 1..n, optionally dividing out replays.
-
-    Identical rows are counted first.  That aggregation runs partially in
-    each task before its shuffle, so a snapshot replayed many times shrinks
-    to one row per distinct row before it moves.  Per snapshot, the distinct
-    rows are then ordered by the key; a running sum of their multiplicities
-    gives each one its range of ``unique_no`` values, and the row is
-    expanded into that range.
-
-    Snapshots with more than ``hot_rows`` rows are found first from the two
-    key columns alone; only those keys reach the driver (at most total rows
-    / ``hot_rows`` of them), and those snapshots are numbered across many
-    tasks (``_number_across_tasks``) while the rest use one window each.
-    ``hot_rows=None`` skips the check, for inputs whose snapshots are known
-    to be single documents.
-    """
-    copies = rows.groupBy(*STAGE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    hot_keys = []
-    if hot_rows is not None:
-        sizes = rows.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).alias("_n"))
-        hot_keys = sizes.where(F.col("_n") > hot_rows).select(*SNAPSHOT).collect()
-    if not hot_keys:
-        return _number_in_windows(copies, drop_replays)
-    hot = rows.sparkSession.createDataFrame(hot_keys, rows.select(*SNAPSHOT).schema)
-    normal = copies.join(F.broadcast(hot), SNAPSHOT, "left_anti")
-    large = copies.join(F.broadcast(hot), SNAPSHOT, "left_semi")
-    return (_number_in_windows(normal, drop_replays)
-            .unionByName(_number_across_tasks(large, drop_replays, hot)))
-
-
-def keyed_stage(stage: DataFrame, hot_rows: int | None = HOT_SNAPSHOT_ROWS) -> DataFrame:
+def keyed_stage(stage: DataFrame) -> DataFrame:
     """Stage rows ready for history: null stamps rejected, replays removed, keyed.
 
-    See ``key_snapshots`` for how copies are collapsed before numbering and
-    how very large snapshots are spread over tasks.
+    See ``key_snapshots`` for how copies are collapsed and rows numbered.
     """
     valid = stage.where(F.col(STAMP).isNotNull()).select(*STAGE_COLUMNS)
-    return to_history_rows(key_snapshots(valid, hot_rows=hot_rows))
+    return to_history_rows(key_snapshots(valid))
 
 
-def keyed_snapshots(rows: DataFrame, hot_rows: int | None = HOT_SNAPSHOT_ROWS) -> DataFrame:
+def keyed_snapshots(rows: DataFrame) -> DataFrame:
     """Key whole snapshots as they are, without replay removal.
 
     For rows the ingest path staged itself: it never appends a snapshot
     twice, and a playlist whose every item is listed twice must keep both.
     """
     valid = rows.where(F.col(STAMP).isNotNull()).select(*STAGE_COLUMNS)
-    return to_history_rows(key_snapshots(valid, drop_replays=False, hot_rows=hot_rows))
+    return to_history_rows(key_snapshots(valid, drop_replays=False))

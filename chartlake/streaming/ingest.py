@@ -3,7 +3,9 @@
 Per micro-batch: documents with a null stamp go to quarantine; snapshots
 already in history are skipped; each new snapshot (earliest landing in the
 batch) is flattened, keyed and appended to the day-partitioned history.
-The batch's keyed rows are first written to ``_loads/<name>-<epoch>``; a
+The batch's keyed rows are first written to ``_loads/<name>-<stream>-<epoch>``,
+where ``stream`` is the id that Spark keeps in the checkpoint, so streams with
+other checkpoints never take each other's batches for their own; a
 retried epoch finds that folder complete and only finishes the append
 (rows whose key is still missing), so nothing is lost or repeated.
 """
@@ -35,8 +37,7 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, load_dir: str, history_r
                 .select("playlist_id", F.col("data_last_refreshed_ts6").alias("snapshot_ts"))
                 .distinct())
         fresh = first.join(seen, ["playlist_id", "snapshot_ts"], "left_anti")
-        # Each new snapshot is one landed document, so no snapshot is oversized.
-        keyed = keys.keyed_snapshots(documents.flatten(fresh), hot_rows=None)
+        keyed = keys.keyed_snapshots(documents.flatten(fresh))
         keyed.write.mode("overwrite").parquet(load_dir)
     finally:
         batch.unpersist()
@@ -59,6 +60,12 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, history_r
     history_table.write_history(missing, history_root, "append")
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it made this checkpoint."""
+    saved = spark.read.json(f"{checkpoint.rstrip('/')}/metadata")
+    return saved.first()["id"]
+
+
 def incremental_ingest(spark: SparkSession, source: str, history_root: str,
                        quarantine_root: str, checkpoint: str, name: str = "ingest",
                        max_files_per_trigger: int | None = None) -> None:
@@ -69,5 +76,6 @@ def incremental_ingest(spark: SparkSession, source: str, history_root: str,
     stream = document_stream(spark, source, DOCUMENT, max_files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: ingest_batch(
-                  spark, df, epoch, history_root, quarantine_root, name)))
+                  spark, df, epoch, history_root, quarantine_root,
+                  f"{name}-{stream_id(spark, checkpoint)}")))
     run_available(writer)

@@ -62,7 +62,7 @@ def dedupe_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, root: str
     try:
         fresh = _new_snapshots(spark, valid, f"{root}/first", epoch_id, FIRST)
         write_epoch(fresh.select(*SNAPSHOT, F.col("landed_at").alias("first_landed"),
-                                 F.coalesce(F.size("tracks.items"), F.lit(0)).cast("int")
+                                 F.greatest(F.size("tracks.items"), F.lit(0)).cast("int")
                                  .alias("items")), f"{root}/first", epoch_id)
         write_epoch(valid.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).alias("copies")),
                     f"{root}/copies", epoch_id)

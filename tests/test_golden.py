@@ -114,24 +114,32 @@ def test_many_replays_collapse_before_numbering(spark, golden):
     storm = flat
     for _ in range(6):
         storm = storm.unionByName(first)
-    plan = keys.keyed_stage(storm)._jdf.queryExecution().executedPlan().toString()
+    plan = keys.distinct_rows(storm)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
     assert sorted(map(tuple, keys.keyed_stage(storm).collect())) == sorted(map(tuple, history.collect()))
 
 
-def test_hot_snapshots_numbered_across_tasks_match_windows(spark, golden):
+def test_snapshots_numbered_across_tasks_match_hand_made_keys(spark, golden):
     flat, history = golden
     replayed = flat.unionByName(flat.where("data_last_refreshed = timestamp_ntz'2025-01-03 07:00:00'"))
-    # A threshold of 4 rows marks every made-up snapshot as hot.
-    spread = keys.keyed_stage(replayed, hot_rows=4)
+    spread = keys.keyed_stage(replayed)
     assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, history.collect()))
-    mixed = keys.keyed_snapshots(flat, hot_rows=4)
+    mixed = keys.keyed_snapshots(flat)
     assert sorted(map(tuple, mixed.collect())) == sorted(map(tuple, history.collect()))
 
 
-def test_hot_split_matches_windows_on_real_stage(spark, small_dir):
+def test_keys_do_not_depend_on_the_partitions(spark, small_dir):
     from chartlake.sources import tables
     stage = tables.stage_rows(spark, small_dir)
-    want = sorted(map(tuple, keys.keyed_stage(stage).collect()), key=str)
-    got = sorted(map(tuple, keys.keyed_stage(stage, hot_rows=40).collect()), key=str)
-    assert got == want
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    got = []
+    for partitions in ("1", "13"):
+        for k, v in (settings | {"spark.sql.shuffle.partitions": partitions}).items():
+            spark.conf.set(k, v)
+        try:
+            got.append(sorted(map(tuple, keys.keyed_stage(stage).collect()), key=str))
+        finally:
+            for k, v in before.items():
+                spark.conf.set(k, v)
+    assert got[0] == got[1]
