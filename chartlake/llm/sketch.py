@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.session import run_dir
+
 SHINGLE_WORDS = 5
 FRACTION = 1 / 16
 LEAST = 16
@@ -76,7 +78,10 @@ def with_next(docs: DataFrame, values: list[str]) -> DataFrame:
     tops = docs.where("doc_id is not null").groupBy(block.alias("_top")).agg(F.max("doc_id").alias("_id"))
     above = F.lead("_top").over(Window.orderBy("_top"))
     first = F.min("_top").over(Window.partitionBy())
-    lent = tops.select("_id", F.coalesce(above, first).alias("_lent"))
+    # Read back from files, its size is known when the join is planned: while it is small, texts stay in place.
+    folder = run_dir(docs.sparkSession, "blocks")
+    tops.select("_id", F.coalesce(above, first).alias("_lent")).write.parquet(folder)
+    lent = docs.sparkSession.read.parquet(folder)
     placed = (docs.withColumn("_block", block).join(lent, docs.doc_id == F.col("_id"), "left")
               .withColumn("_in", F.explode(F.array(
                   F.struct(F.lit(True).alias("own"), F.col("_block").alias("block")),
