@@ -92,10 +92,6 @@ def connected_components(vertices: DataFrame, pairs: DataFrame,
             .select(F.col("id").alias("artist_id"), F.col("label").alias("component"), "size"))
 
 
-# Edges handled by one task per PageRank step.
-EDGES_PER_TASK = 2_000_000
-
-
 def chebyshev_weights(rho: float, steps: int) -> list[float]:
     """Weights of the Chebyshev semi-iterative method for a spectrum in [-rho, rho]."""
     weights = [1.0, 2.0 / (2.0 - rho * rho)]
@@ -124,23 +120,15 @@ def pagerank(vertices: DataFrame, pairs: DataFrame, damping: float = 0.85,
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
     edges = _checkpointed(edges.join(out_weight, "src")
                           .select("src", "dst", (F.col("w") / F.col("total_w")).alias("share")))
-    # Edges live partitioned by source and ranks by vertex, with the same
-    # partition count, so joining them each step moves only the ranks' sums.
-    # The count follows the graph's size (about EDGES_PER_TASK edges a task),
-    # capped by the session's shuffle partitions.
-    cap = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(cap, -(-edges.count() // EDGES_PER_TASK)))
-    edges = _checkpointed(edges.repartition(parts, "src"))
     degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
     nodes = _checkpointed(vertices.join(degree, "id", "left").select(
-        "id", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"))
-        .repartition(parts, "id"))
+        "id", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree")))
     n = nodes.count()
     teleport = (1.0 - damping) / n
     weights = chebyshev_weights(damping, max_rounds * steps_per_checkpoint)
 
     x = _checkpointed(nodes.select("id", F.lit(1.0 / n).alias("x"), F.lit(1.0 / n).alias("x_prev"),
-                                   F.lit(1.0).alias("change")).repartition(parts, "id"))
+                                   F.lit(1.0).alias("change")))
     step = 0
     for _ in range(max_rounds):
         for _ in range(steps_per_checkpoint):
@@ -154,10 +142,12 @@ def pagerank(vertices: DataFrame, pairs: DataFrame, damping: float = 0.85,
                 "id", new_x.alias("x"), F.col("x").alias("x_prev"),
                 F.abs(new_x - F.col("x")).alias("change"))
             step += 1
-        x = _checkpointed(x.repartition(parts, "id"))
+        x = _checkpointed(x)
         delta = x.agg(F.sum("change").alias("d")).first()["d"]
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
     total = x.agg(F.sum("x").alias("t")).first()["t"]
     return (x.join(nodes, "id")
             .select(F.col("id").alias("artist_id"), (F.col("x") / F.lit(total)).alias("rank"),

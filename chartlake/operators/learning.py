@@ -8,10 +8,9 @@ snapshot (history carries no chart position, so this stands in for one),
 and how many artists it credits.  A logistic regression (Spark ML,
 distributed) is trained on earlier snapshots and scored on the later ones.
 
-Genre suggestion: label propagation on the artist collaboration graph.
-Catalog genres are fixed seeds; every other artist takes the weighted mix
-of its neighbours' genre scores, repeated for a few rounds, and its
-strongest genre becomes the suggested group.
+Genre suggestion: genres spread over the artist collaboration graph from
+the artists tagged in the catalog.  Each artist's strongest genre becomes
+its group; a tagged artist's group is always one of its own tags.
 """
 
 from __future__ import annotations
@@ -33,7 +32,12 @@ FEATURES = ["popularity", "popularity_change", "days_on_chart", "appearances",
 
 
 def exit_examples(history: DataFrame) -> DataFrame:
-    """One row per (playlist, snapshot, track) that has a next snapshot, with label."""
+    """The rows of ``exit_features`` whose playlist has a next snapshot, and so a label."""
+    return exit_features(history).where(F.col("label").isNotNull())
+
+
+def exit_features(history: DataFrame) -> DataFrame:
+    """One row per (playlist, snapshot, track); the label is null in a playlist's newest snapshot."""
     per_track = (history.where(F.col("track_id").isNotNull())
                  .groupBy("playlist_id", TS, "track_id").agg(
                      F.coalesce(F.avg("popularity"), F.lit(0.0)).alias("popularity"),
@@ -45,9 +49,8 @@ def exit_examples(history: DataFrame) -> DataFrame:
     track_w = Window.partitionBy("playlist_id", "track_id").orderBy(TS)
     snap_w = Window.partitionBy("playlist_id", TS).orderBy(F.col("popularity").desc())
     return (per_track.join(nxt, ["playlist_id", TS])
-            .where(F.col("next_ts").isNotNull())
             .join(stay, ["playlist_id", "next_ts", "track_id"], "left")
-            .withColumn("label", F.when(F.col("_stays"), 0.0).otherwise(1.0))
+            .withColumn("label", F.when(F.col("_stays"), 0.0).when(F.col("next_ts").isNotNull(), 1.0))
             .withColumn("popularity_change", F.coalesce(
                 F.col("popularity") - F.lag("popularity").over(track_w), F.lit(0.0)))
             .withColumn("days_on_chart", F.datediff(
@@ -58,10 +61,15 @@ def exit_examples(history: DataFrame) -> DataFrame:
 
 
 def chart_exit_prediction(history: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Exit probability for snapshots on or after ``cutoff``, trained on those before."""
-    examples = exit_examples(history).cache()
-    train = examples.where(F.col("snapshot_ts").cast("date") < F.lit(cutoff))
-    test = examples.where(F.col("snapshot_ts").cast("date") >= F.lit(cutoff))
+    """Exit probability for snapshots on or after ``cutoff``, trained on those before.
+
+    Every playlist's newest snapshot is scored too, whatever its date: its tracks' ``exited``
+    is null, for the next snapshot is still to come.
+    """
+    examples = exit_features(history).cache()
+    early = F.col("snapshot_ts").cast("date") < F.lit(cutoff)
+    train = examples.where(early & F.col("label").isNotNull())
+    test = examples.where(~early | F.col("label").isNull())
     # Exits are rare; weighting each class by the other's share keeps the
     # predicted flag from always saying "stays".
     share = train.agg(F.avg("label").alias("p")).first()["p"] or 0.5
@@ -90,30 +98,48 @@ def genre_seeds(artists: DataFrame) -> DataFrame:
     return g.join(n, "artist_id").select("artist_id", "genre", (1.0 / F.col("n")).alias("score"))
 
 
-def propagate_genres(seeds: DataFrame, pairs: DataFrame, rounds: int = 5) -> DataFrame:
-    """Genre scores for artists reachable from seeds within ``rounds`` hops."""
-    edges = (pairs.select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst"),
-                          F.col("tracks").cast("double").alias("w"))
-             .unionByName(pairs.select(F.col("artist_b").alias("src"), F.col("artist_a").alias("dst"),
-                                       F.col("tracks").cast("double").alias("w"))))
-    seeded = seeds.select("artist_id").distinct()
-    scores = _checkpointed(seeds)
-    for _ in range(rounds):
-        spread = (edges.join(scores.withColumnRenamed("artist_id", "src"), "src")
-                  .groupBy(F.col("dst").alias("artist_id"), "genre")
-                  .agg(F.sum(F.col("w") * F.col("score")).alias("mass")))
-        spread = spread.join(seeded, "artist_id", "left_anti")
-        total = spread.groupBy("artist_id").agg(F.sum("mass").alias("t"))
-        learned = (spread.join(total, "artist_id")
-                   .select("artist_id", "genre", (F.col("mass") / F.col("t")).alias("score")))
-        scores = _checkpointed(seeds.unionByName(learned))
+def _shares(masses: DataFrame) -> DataFrame:
+    """Scale each artist's genre masses so that they sum to 1."""
+    total = masses.groupBy("artist_id").agg(F.sum("mass").alias("total"))
+    return masses.join(total, "artist_id").select(
+        "artist_id", "genre", (F.col("mass") / F.col("total")).alias("score"))
+
+
+def _offered(edges: DataFrame, scores: DataFrame) -> DataFrame:
+    """Genre mass that scored artists lend to their collaborators, by common tracks."""
+    return (edges.join(scores.withColumnRenamed("artist_id", "src"), "src")
+            .groupBy(F.col("dst").alias("artist_id"), "genre")
+            .agg(F.sum(F.col("w") * F.col("score")).alias("mass")))
+
+
+def propagate_genres(seeds: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Genre scores of tagged artists and of everyone linked to them by collaborations.
+
+    Among a tagged artist's own tags, those its tagged collaborators share weigh more.
+    Then scores spread outwards: each step gives a mix of its scored neighbours to every
+    artist next to the last ones reached, until a step reaches nobody new.
+    """
+    weight = F.col("tracks").cast("double").alias("w")
+    edges = _checkpointed(
+        pairs.select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst"), weight)
+        .unionByName(pairs.select(F.col("artist_b").alias("src"), F.col("artist_a").alias("dst"), weight)))
+    backing = _shares(_offered(edges, seeds)).withColumnRenamed("score", "backing")
+    latest = _checkpointed(_shares(seeds.join(backing, ["artist_id", "genre"], "left").select(
+        "artist_id", "genre", (F.col("score") + F.coalesce("backing", F.lit(0.0))).alias("mass"))))
+    scores, before = latest, latest.limit(0)
+    while not latest.isEmpty():
+        # Neighbours of the latest artists are new, or among the latest, or were reached just before them.
+        seen = latest.select("artist_id").unionByName(before.select("artist_id"))
+        reached = _shares(_offered(edges, latest).join(seen, "artist_id", "left_anti"))
+        before, latest = latest, _checkpointed(reached)
+        scores = scores.unionByName(latest)
     return scores
 
 
-def genre_clusters(artists: DataFrame, history: DataFrame, rounds: int = 5) -> DataFrame:
-    """Each artist's genre group: its catalog genre, or one suggested by neighbours."""
+def genre_clusters(artists: DataFrame, history: DataFrame) -> DataFrame:
+    """Each artist's genre group: one of its catalog genres, or one suggested by neighbours."""
     seeds = genre_seeds(artists)
-    scores = propagate_genres(seeds, collaboration_pairs(history), rounds)
+    scores = propagate_genres(seeds, collaboration_pairs(history))
     best = Window.partitionBy("artist_id").orderBy(F.col("score").desc(), F.col("genre"))
     top = (scores.withColumn("_r", F.row_number().over(best)).where("_r = 1")
            .select("artist_id", "genre", "score"))

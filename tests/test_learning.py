@@ -29,7 +29,7 @@ def test_exit_labels_match_sql(spark, sf_dir, duck):
 def test_exit_model_beats_chance_on_later_days(spark, sf_dir):
     scored = jobs.chart_exit_prediction(spark, sf_dir)
     auc = BinaryClassificationEvaluator(rawPredictionCol="exit_probability", labelCol="y").evaluate(
-        scored.withColumn("y", F.col("exited").cast("double")))
+        scored.where(F.col("exited").isNotNull()).withColumn("y", F.col("exited").cast("double")))
     assert auc > 0.6
 
 
@@ -50,3 +50,23 @@ def test_genre_suggestions_beat_majority_on_held_out_artists(spark, sf_dir):
                 .orderBy(F.desc("count"), "g").first()["g"])
     baseline = truth.where(F.array_contains("genres", majority)).count() / truth.count()
     assert accuracy >= baseline
+
+
+def test_newest_snapshots_are_scored(spark, small_dir):
+    newest = tables.history_rows(spark, small_dir).where("track_id is not null").groupBy("playlist_id").agg(
+        F.max("data_last_refreshed_ts6").alias("snapshot_ts"))
+    coming = jobs.chart_exit_prediction(spark, small_dir).where("exited is null")
+    assert not coming.isEmpty()
+    assert coming.join(newest, ["playlist_id", "snapshot_ts"], "left_anti").isEmpty()
+
+
+def test_collaborators_choose_among_tags_and_reach_far(spark):
+    # Made-up artists: x is tagged folk and jazz and plays with jazz artists; c0 to c7 form an untagged chain from x.
+    seeds = learning.genre_seeds(spark.createDataFrame(
+        [("x", ["folk", "jazz"]), ("y", ["jazz"]), ("z", ["rock"])], "artist_id string, genres array<string>"))
+    chain = [("x", "c0", 1)] + [(f"c{i}", f"c{i + 1}", 1) for i in range(7)]
+    pairs = spark.createDataFrame([("x", "y", 3), *chain], "artist_a string, artist_b string, tracks long")
+    best = {}
+    for r in learning.propagate_genres(seeds, pairs).orderBy("score").collect():
+        best[r.artist_id] = r.genre
+    assert best == {"x": "jazz", "y": "jazz", "z": "rock", **{f"c{i}": "jazz" for i in range(8)}}
