@@ -23,7 +23,6 @@ VERSION_COLUMNS = ["track_id", "valid_from"] + VERSIONED + ["valid_to", "is_curr
 # Several versions can start within one snapshot, so a version's start keeps
 # the full row order (stamp, playlist, unique_no) of its first row.
 START_ORDER = ["valid_from", "from_playlist", "from_unique_no"]
-STORED_VERSION_COLUMNS = VERSION_COLUMNS + START_ORDER[1:]
 
 
 def latest_attributes(history: DataFrame) -> DataFrame:
@@ -103,37 +102,26 @@ def close_versions(starts: DataFrame) -> DataFrame:
     linked = with_previous(starts, ["track_id"], order, ["valid_from"], prefix="next_")
     return (linked.withColumn("valid_to", F.col("next_valid_from"))
             .withColumn("is_current", ~F.col("next__exists"))
-            .select(*STORED_VERSION_COLUMNS))
+            .select(*VERSION_COLUMNS))
 
 
 def attribute_versions(history: DataFrame) -> DataFrame:
     """One row per run of unchanged (name, duration, album) per track."""
-    return close_versions(value_runs(history)).select(*VERSION_COLUMNS)
+    return close_versions(value_runs(history))
 
 
-def merge_versions(current: DataFrame | None, incoming_history: DataFrame) -> DataFrame:
-    """Extend a version table with later history rows.
+def merge_versions(current: DataFrame | None, history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Bring a version table up to date after ``history`` gained the ``incoming`` rows.
 
-    The incoming batch is versioned on its own; where a track's first new
-    version repeats the open version's values it continues that version,
-    otherwise the open version is closed at the new version's start.
-    Batches must arrive in stamp order (each later than the table's rows).
+    A late row can split a version, and where its second half starts is known
+    only to history.  So the versions of the incoming tracks are rebuilt from
+    all their history rows and every other track's versions stay as they are.
+    Batches may come late, in any order or more than once.  Without a current
+    table all tracks are built.
     """
-    new_starts = value_runs(incoming_history)
     if current is None:
-        return close_versions(new_starts)
-    open_v = current.where(F.col("is_current")).select(
-        "track_id", F.lit(True).alias("_has_open"), *[F.col(c).alias(f"o_{c}") for c in VERSIONED])
-    first_key = (new_starts.groupBy("track_id")
-                 .agg(F.min(F.struct(*START_ORDER)).alias("_first")))
-    first_new = (new_starts.join(first_key, "track_id")
-                 .withColumn("_k", F.when(F.struct(*START_ORDER) == F.col("_first"), 1).otherwise(2))
-                 .drop("_first"))
-    joined = first_new.join(open_v, "track_id", "left")
-    same_values = (_same(F.col("track_name"), F.col("o_track_name"))
-                   & _same(F.col("duration_ms"), F.col("o_duration_ms"))
-                   & _same(F.col("album_name"), F.col("o_album_name")))
-    continues = (F.col("_k") == 1) & F.coalesce(F.col("_has_open"), F.lit(False)) & same_values
-    kept_new = joined.where(~continues).select("track_id", *START_ORDER, *VERSIONED)
-    old_starts = current.select("track_id", *START_ORDER, *VERSIONED)
-    return close_versions(old_starts.unionByName(kept_new))
+        return attribute_versions(history)
+    tracks = incoming.where(F.col("track_id").isNotNull()).select("track_id").distinct()
+    rebuilt = attribute_versions(history.join(tracks, "track_id", "left_semi"))
+    return (current.select(*VERSION_COLUMNS).join(tracks, "track_id", "left_anti")
+            .unionByName(rebuilt))

@@ -16,10 +16,16 @@ def upsert_track_dimension(spark: SparkSession, history: DataFrame, root: str) -
     return versioned.write_next(merged, spark, root)
 
 
-def merge_track_versions(spark: SparkSession, history: DataFrame, root: str) -> DataFrame:
-    """Extend the track version table at ``root`` with later history rows."""
+def merge_track_versions(spark: SparkSession, history: DataFrame, root: str,
+                         incoming: DataFrame | None = None) -> DataFrame:
+    """Bring the track version table at ``root`` up to date with ``history``.
+
+    ``incoming`` names the rows that a load added to history, so that only
+    their tracks are rebuilt; without it every track in history is.
+    """
     current = versioned.read_latest(spark, root)
-    return versioned.write_next(dimensions.merge_versions(current, history), spark, root)
+    merged = dimensions.merge_versions(current, history, history if incoming is None else incoming)
+    return versioned.write_next(merged, spark, root)
 
 
 def track_dimension_latest(spark: SparkSession, root: str) -> DataFrame:

@@ -45,11 +45,29 @@ def test_versions_merged_in_two_batches_equal_one(spark, sf_dir, tmp_path):
     history = tables.history_rows(spark, sf_dir)
     root = str(tmp_path / "v")
     jobs.merge_track_versions(spark, history.where(F.col("data_last_refreshed_ts6") < CUT), root)
-    two = jobs.merge_track_versions(spark, history.where(F.col("data_last_refreshed_ts6") >= CUT), root)
+    two = jobs.merge_track_versions(spark, history, root,
+                                    history.where(F.col("data_last_refreshed_ts6") >= CUT))
     one = dimensions.attribute_versions(history)
     assert _rows(two, dimensions.VERSION_COLUMNS) == _rows(one, dimensions.VERSION_COLUMNS)
 
 
+def test_versions_stay_right_when_batches_come_late_or_twice(spark, tmp_path):
+    # Made-up rows: one track changes its name and back, another never changes.
+    schema = ("track_id string, data_last_refreshed_ts6 timestamp_ntz, playlist_id string, "
+              "unique_no long, track_name string, duration_ms long, album_name string")
+    days = {d: spark.createDataFrame(
+        [("t1", dt.datetime(2025, 1, d), "p", 1, name, 1000, "A"),
+         ("t2", dt.datetime(2025, 1, d), "p", 2, "same", 1000, "A")], schema)
+        for d, name in ((1, "x"), (2, "x"), (3, "y"), (4, "x"), (5, "x"))}
+    root, loaded = str(tmp_path / "v"), None
+    for d in (1, 5, 5, 3, 4, 2, 3):
+        loaded = days[d] if loaded is None else loaded.unionByName(days[d]).distinct()
+        got = jobs.merge_track_versions(spark, loaded, root, days[d])
+    expected = [("t1", 1, "x", 3), ("t1", 3, "y", 4), ("t1", 4, "x", None), ("t2", 1, "same", None)]
+    assert [(r.track_id, r.valid_from.day, r.track_name, r.valid_to and r.valid_to.day)
+            for r in got.orderBy("track_id", "valid_from").collect()] == expected
+
+
 def test_versions_on_odd_rows_match_sql(spark, data_root):
     import os
     from tests.conftest import duck_views
