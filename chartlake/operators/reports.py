@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.numeric import duration_hundredths
 from chartlake.functions.time import day_label, snapshot_date, week_start
+from chartlake.operators.ordering import with_global_position
 from chartlake.operators.ranking import dense_rank_by_values, keep_leaders, with_dense_rank
 
 TS = "data_last_refreshed_ts6"
@@ -194,14 +195,22 @@ def album_type_mix(history: DataFrame) -> DataFrame:
                     (F.col("tracks") / F.col("tracks_day")).alias("share")))
 
 
-def top_artists_in_report_order(top: DataFrame) -> DataFrame:
-    """Top artists ordered by snapshot time (not by the text label), then name."""
-    return top.orderBy("snapshot_ts", "playlist_id", F.col("artist_name").asc_nulls_last())
+def analysis_reports(history: DataFrame) -> dict[str, DataFrame]:
+    """The three daily reports by name, ``line`` numbering each one's rows in its order.
 
-
-def top_albums_in_report_order(top: DataFrame) -> DataFrame:
-    """Top albums ordered by day label as text, album name, then count descending.
-
-    Sorting the label as text puts day 10 before day 3, as the report always has.
+    Top artists follow the snapshot's time, top albums and durations the day
+    label as text, which puts day 10 before day 3.  Null names come first.
     """
-    return top.orderBy("dt", "album_name", F.col("tracksFeatured").desc(), "playlist_id")
+    artists = daily_top_artists(history).select(
+        "playlist_id", "snapshot_ts", "dt", F.col("artist_name").alias("name"),
+        F.col("NoOfTracksFeatured").alias("tracks"))
+    albums = daily_top_albums(history).select(
+        "playlist_id", "dt", F.col("album_name").alias("name"), F.col("tracksFeatured").alias("tracks"))
+    by_time = [F.col("snapshot_ts"), F.col("playlist_id"), F.col("name")]
+    by_album = [F.col("dt"), F.col("name"), F.col("tracks").desc(), F.col("playlist_id")]
+    by_day = [F.col("dt"), F.col("playlist_id")]
+    return {
+        "top_artists": with_global_position(artists, by_time, "line").drop("snapshot_ts"),
+        "top_albums": with_global_position(albums, by_album, "line"),
+        "durations": with_global_position(daily_duration_stats(history), by_day, "line"),
+    }

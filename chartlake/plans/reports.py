@@ -9,8 +9,10 @@ statements mean the same in any SQL engine with these functions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.operators import reports
+from chartlake.session import run_dir
 from chartlake.sources import tables
 
 # Day label '2025-01-3' of the history stamp, as SQL.
@@ -240,3 +242,32 @@ t AS (SELECT snapshot_date, count(DISTINCT track_id) AS tracks_day FROM d GROUP
 SELECT d.snapshot_date, d.album_type, count(*) AS tracks, count(*) / any_value(t.tracks_day) AS share
 FROM d JOIN t USING (snapshot_date) GROUP BY d.snapshot_date, d.album_type
 """
+
+
+def analysis_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """The daily analysis: each report written to its own folder in line order, then read as one."""
+    folder = run_dir(spark, "analysis")
+    lines = None
+    for name, report in reports.analysis_reports(tables.history_rows(spark, root)).items():
+        report.orderBy("line").write.parquet(f"{folder}/{name}")
+        stored = spark.read.parquet(f"{folder}/{name}").withColumn("report", F.lit(name))
+        lines = stored if lines is None else lines.unionByName(stored, allowMissingColumns=True)
+    return lines.select("report", "line", "playlist_id", "dt", "name", "tracks",
+                        "maxDuration", "minDuration", "avgDuration")
+
+
+ANALYSIS_REPORT_RUN_SQL = f"""
+SELECT 'top_artists' AS report,
+       row_number() OVER (ORDER BY snapshot_ts, playlist_id, artist_name NULLS FIRST) AS line,
+       playlist_id, dt, artist_name AS name, NoOfTracksFeatured AS tracks,
+       NULL::DOUBLE AS maxDuration, NULL::DOUBLE AS minDuration, NULL::DOUBLE AS avgDuration
+FROM ({DAILY_TOP_ARTISTS_SQL})
+UNION ALL
+SELECT 'top_albums', row_number() OVER (ORDER BY dt, album_name NULLS FIRST, tracksFeatured DESC, playlist_id),
+       playlist_id, dt, album_name, tracksFeatured, NULL, NULL, NULL
+FROM ({DAILY_TOP_ALBUMS_SQL})
+UNION ALL
+SELECT 'durations', row_number() OVER (ORDER BY dt, playlist_id), playlist_id, dt, NULL, NULL,
+       maxDuration, minDuration, avgDuration
+FROM ({DAILY_DURATION_STATS_SQL})
+"""

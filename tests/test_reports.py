@@ -21,6 +21,7 @@ CASES = [
     (reports.playlist_daily_summary, reports.PLAYLIST_DAILY_SUMMARY_SQL),
     (reports.artist_playlist_reach, reports.ARTIST_PLAYLIST_REACH_SQL),
     (reports.album_type_mix, reports.ALBUM_TYPE_MIX_SQL),
+    (reports.analysis_report_run, reports.ANALYSIS_REPORT_RUN_SQL),
 ]
 
 

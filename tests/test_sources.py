@@ -1,10 +1,8 @@
-"""Landing-zone layouts, catalog registration and report ordering."""
+"""Landing-zone layouts and catalog registration."""
 
 import datetime as dt
 import json
 
-from chartlake.operators import reports
-from chartlake.plans import reports as report_jobs
 from chartlake.sources import landing, stage, tables
 
 
@@ -39,15 +37,3 @@ def test_keyed_view_has_the_view_columns(spark, small_dir):
     stage.register_keyed_view(tables.stage_rows(spark, small_dir), "keyed_stage_check")
     cols = spark.table("keyed_stage_check").columns
     assert cols[:3] == ["unique_no", "data_last_refreshed", "followers"] and len(cols) == 20
-
-
-def test_album_report_sorts_day_labels_as_text(spark, sf_dir):
-    rows = reports.top_albums_in_report_order(report_jobs.daily_top_albums(spark, sf_dir)).collect()
-    labels = [r.dt for r in rows]
-    assert labels == sorted(labels)
-
-
-def test_artist_report_sorts_by_time(spark, sf_dir):
-    rows = reports.top_artists_in_report_order(report_jobs.daily_top_artists(spark, sf_dir)).collect()
-    stamps = [r.snapshot_ts for r in rows]
-    assert stamps == sorted(stamps)
