@@ -6,11 +6,11 @@ from chartlake.functions.text import (
     normal_form, playlist_id_from_url, release_date_precision,
 )
 from chartlake.functions.time import (
-    date_parts, day_label, snapshot_date, stamp_text, text_to_stamp, week_start,
+    day_label, snapshot_date, stamp_text, text_to_stamp, week_start,
 )
 
 __all__ = [
-    "body_keys", "date_parts", "day_label", "duration_hundredths",
+    "body_keys", "day_label", "duration_hundredths",
     "duration_minutes", "normal_form", "playlist_id_from_url",
     "rejection_reason", "release_date_precision", "snapshot_date",
     "stamp_text", "text_to_stamp", "week_start",

@@ -40,9 +40,17 @@ def stamp_literal(value: dt.datetime) -> Column:
 
 def day_range(ts, day: dt.date) -> Column:
     """``ts`` falls on calendar ``day``: a half-open range Parquet can push down."""
-    start = dt.datetime.combine(day, dt.time())
+    return stamped_within(ts, [day])
+
+
+def stamped_within(ts, days) -> Column:
+    """``ts`` falls between the first and the last of ``days``; false if there are none."""
+    days = list(days)
+    if not days:
+        return F.lit(False)
+    start, last = (dt.datetime.combine(day, dt.time()) for day in (min(days), max(days)))
     return ((_col(ts) >= stamp_literal(start))
-            & (_col(ts) < stamp_literal(start + dt.timedelta(days=1))))
+            & (_col(ts) < stamp_literal(last + dt.timedelta(days=1))))
 
 
 def text_to_stamp(text) -> Column:
@@ -66,13 +74,6 @@ def snapshot_date(ts) -> Column:
     return _col(ts).cast("date")
 
 
-def date_parts(ts) -> list[Column]:
-    """Unpadded ``year``, ``month``, ``day`` folder values of a stamp."""
-    ts = _col(ts)
-    return [F.year(ts).alias("year"), F.month(ts).alias("month"),
-            F.dayofmonth(ts).alias("day")]
-
-
 def week_start(d) -> Column:
     """The Monday on or before a date."""
     d = _col(d)

@@ -86,16 +86,15 @@ KEYED_STAGE_VIEW_SQL = f"SELECT * EXCLUDE (data_last_refreshed_ts6) FROM ({KEYED
 
 
 def merge_history(spark: SparkSession, root: str) -> DataFrame:
-    """Merge keyed stage into a copy of history; return the rows inserted.
+    """Merge keyed stage into history; return the rows inserted.
 
-    The existing history is first laid out as the day-partitioned table; the
-    merge then reads only the day partitions that the stage touches.
+    Inserted rows go to a day-partitioned folder of their own beside the given
+    history, of which only the keys of the days that stage touches are read.
     """
-    path = run_dir(spark, "history")
-    history_table.write_history(tables.history_rows(spark, root), path, "overwrite")
     stage = tables.stage_rows(spark, root)
-    return history_table.merge_into_history(spark, keys.keyed_stage(stage), path,
-                                            dates=incoming_dates(stage))
+    return history_table.merge_into_history(spark, keys.keyed_stage(stage), run_dir(spark, "history"),
+                                            dates=incoming_dates(stage),
+                                            base=tables.history_rows(spark, root))
 
 
 MERGE_HISTORY_SQL = f"""

@@ -99,7 +99,6 @@ HISTORY = T.StructType(
     + [f for f in STAGE.fields if f.name != "data_last_refreshed"])
 
 HISTORY_KEY = ["playlist_id", "data_last_refreshed_ts6", "unique_no"]
-SNAPSHOT_KEY = ["playlist_id", "data_last_refreshed"]
 
 # Partition column of the history table: the stamp's calendar date.
 HISTORY_PARTITION = "snapshot_date"

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.functions.time import stamped_within
 from chartlake.operators import documents, keys
 from chartlake.schemas import DOCUMENT, HISTORY_COLUMNS
 from chartlake.sources import history as history_table
@@ -23,7 +24,7 @@ from chartlake.streaming.epochs import document_stream, run_available, write_epo
 
 
 def _stage_batch(spark: SparkSession, batch: DataFrame, load_dir: str, history_root: str,
-                 quarantine_root: str, epoch_id: int) -> None:
+                 quarantine_root: str, epoch_id: int, base: DataFrame | None) -> None:
     """Quarantine null stamps and key this batch's new snapshots into ``load_dir``.
 
     ``batch`` is persisted by the caller because several actions read it;
@@ -33,9 +34,12 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, load_dir: str, history_r
         write_epoch(batch.where(F.col("snapshot_ts").isNull()), quarantine_root, epoch_id)
         first = documents.first_landings(batch)
         dates = [r[0] for r in first.select(F.col("snapshot_ts").cast("date")).distinct().collect()]
-        seen = (history_table.read_history(spark, history_root, dates)
-                .select("playlist_id", F.col("data_last_refreshed_ts6").alias("snapshot_ts"))
-                .distinct())
+        snapshot = ["playlist_id", F.col("data_last_refreshed_ts6").alias("snapshot_ts")]
+        seen = history_table.read_history(spark, history_root, dates).select(*snapshot)
+        if base is not None:
+            seen = seen.unionByName(base.where(stamped_within("data_last_refreshed_ts6", dates))
+                                    .select(*snapshot))
+        seen = seen.distinct()
         fresh = first.join(seen, ["playlist_id", "snapshot_ts"], "left_anti")
         keyed = keys.keyed_snapshots(documents.flatten(fresh))
         keyed.write.mode("overwrite").parquet(load_dir)
@@ -44,11 +48,11 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, load_dir: str, history_r
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, history_root: str,
-                 quarantine_root: str, name: str) -> None:
+                 quarantine_root: str, name: str, base: DataFrame | None = None) -> None:
     """Load one micro-batch of documents into history, idempotently."""
     load_dir = f"{history_root.rstrip('/')}/_loads/{name}-{int(epoch_id)}"
     if not path_exists(spark, f"{load_dir}/_SUCCESS"):
-        _stage_batch(spark, batch.persist(), load_dir, history_root, quarantine_root, epoch_id)
+        _stage_batch(spark, batch.persist(), load_dir, history_root, quarantine_root, epoch_id, base)
     rows = spark.read.parquet(load_dir).select(*HISTORY_COLUMNS)
     dates = [r[0] for r in rows.select(F.col("data_last_refreshed_ts6").cast("date"))
              .distinct().collect()]
@@ -68,14 +72,15 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
 
 def incremental_ingest(spark: SparkSession, source: str, history_root: str,
                        quarantine_root: str, checkpoint: str, name: str = "ingest",
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, base: DataFrame | None = None) -> None:
     """Run the ingest stream over everything now in ``source``, then stop.
 
     Run it again later (same checkpoint) to pick up newly landed files.
+    Snapshots in ``base``, history kept elsewhere, count as already loaded.
     """
     stream = document_stream(spark, source, DOCUMENT, max_files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, epoch: ingest_batch(
                   spark, df, epoch, history_root, quarantine_root,
-                  f"{name}-{stream_id(spark, checkpoint)}")))
+                  f"{name}-{stream_id(spark, checkpoint)}", base)))
     run_available(writer)

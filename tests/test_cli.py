@@ -1,6 +1,14 @@
-"""The command-line runner writes a job's result where asked."""
+"""The command-line runners write where asked."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from chartlake import daily
 from chartlake.__main__ import main
+from chartlake.functions.time import day_range
+from chartlake.operators.ingest import run_dates
+from chartlake.sources import history, stage, tables
 
 
 def test_runner_writes_result(spark, small_dir, tmp_path):
@@ -9,3 +17,24 @@ def test_runner_writes_result(spark, small_dir, tmp_path):
     written = spark.read.parquet(out)
     assert written.columns == ["playlist_id", "dt", "album_name", "tracksFeatured", "rnk"]
     assert written.count() > 0
+
+
+def test_daily_command_extends_lasting_tables(spark, small_dir, tmp_path):
+    # Made up for the test: the first day's responses are fetched again on the next day.
+    fetched = tables.playlist_responses(spark, small_dir)
+    first = min(run_dates(fetched))
+    second = first + dt.timedelta(days=1)
+    fetched = fetched.where(day_range("snapshot_ts", first))
+    fetched.unionByName(fetched.withColumn("snapshot_ts", F.expr("snapshot_ts + INTERVAL 1 DAY"))
+                        ).write.parquet(str(tmp_path / "responses"))
+    folders = [arg for name in ("landing", "stage", "history", "quarantine")
+               for arg in (f"--{name}", str(tmp_path / name))]
+    sizes = []
+    for day in (first, second, second):
+        daily.main([str(tmp_path / "responses"), "--day", day.isoformat(), *folders])
+        loaded = history.read_history(spark, str(tmp_path / "history"))
+        sizes.append(loaded.count())
+        assert stage.read_stage(spark, str(tmp_path / "stage")).count() == sizes[-1]
+    assert 0 < sizes[0] < sizes[1] == sizes[2]
+    assert {r[0] for r in loaded.selectExpr("cast(data_last_refreshed_ts6 as date)").distinct().collect()} == {
+        first, second}
