@@ -1,15 +1,15 @@
 """A probabilistic suffix tree that scores texts by their words.
 
-The tree predicts the next symbol from the longest retained context.  Symbols are the
-frequent words, classes of the other words by their last two bytes, and the end of a text:
-an alphabet of bounded size, since each has at least the share ``SHARE`` of all tokens.
-Contexts of one and two symbols are retained if they are as frequent and their next-symbol
-distribution diverges from that of their longest retained suffix; distributions are smoothed
-towards that suffix's.  A word of a class then costs its share of the class, from the counts
-of all words in the corpus.
-
-The counts of all words grow with the corpus and never leave the cluster.  To score, documents
-are dealt into blocks; a block asks for the counts of its own distinct words only.
+The tree predicts the next word, or a text's end, from the longest retained context: the words
+before it, back to the text's start.  A context is retained if it occurs at least ``LEAST``
+times and its next words diverge from those of the context one word shorter.  Contexts have up
+to seven symbols.  Every context smooths its counts with the prediction of the next shorter
+one; the last of these is word frequency alone.
+
+Words, contexts and their counts grow with the corpus and stay in tables.  The driver holds
+only bitmaps that tell most rare word sequences apart, so that these need not be counted or
+looked up; what passes is counted exactly.  To score, documents are dealt into blocks; a
+block asks for the counts of its own distinct words and contexts only.
 """
 
 from __future__ import annotations
@@ -20,164 +20,225 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.arrays import LOWER, summed_by, text_groups, word_borders, word_hashes
+from chartlake.llm.arrays import LOWER, powers, summed_by, text_groups, word_borders, word_hashes
 from chartlake.session import run_dir
 
-SHARE = 1e-3
+LEAST = 10
 DIVERGENCE = 0.02  # nats between a context's distribution and its suffix's
-SMOOTHING = 50.0  # tokens that the suffix's distribution counts for
+SMOOTHING = 5.0  # tokens that the suffix's distribution counts for
 BLOCK_CHARACTERS = 12_000_000
+LONGEST = (4, 8)  # symbols of a context and the next one, counted in two passes
+MOST_BITS = 28  # a bitmap has up to 2^28 bits
 
+MARK = np.uint64(0x5851F42D4C957F2D)  # stands for a text's end, and before its first word for its start
+POWERS = powers(2)
+INVERSE = np.uint64(pow(int(POWERS[1]), -1, 1 << 64))
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, ending (last two bytes) and text number of every word, A-Z lower-cased."""
+
+def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every word, A-Z lower-cased."""
     low = LOWER[data]
     starts, ends, text = word_borders(low, offsets)
-    if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), text
-    before = np.where(ends - starts > 1, low[np.maximum(ends - 2, 0)], 0).astype(np.int64)
-    return word_hashes(low, starts, ends).view(np.int64), before * 256 + low[ends - 1], text
+    return word_hashes(low, starts, ends), text
 
 
-@dataclass
-class Alphabet:
-    """Maps words to symbols: frequent words, then classes by ending, then all other endings, then the end."""
-
-    frequent: np.ndarray  # word hashes in ascending order
-    classes: np.ndarray  # symbol of each ending
-    size: int
-
-    def symbols(self, word: np.ndarray, ending: np.ndarray) -> np.ndarray:
-        symbol = self.classes[ending]
-        if len(self.frequent):
-            at = np.minimum(np.searchsorted(self.frequent, word), len(self.frequent) - 1)
-            symbol = np.where(self.frequent[at] == word, at, symbol)
-        return symbol
-
-    def sequence(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Symbols of all texts, each closed by an end; their text numbers; the two symbols before each."""
-        word, ending, text = words_of(data, offsets)
-        n = len(offsets) - 1
-        texts = np.r_[text, np.arange(n)]
-        order = np.argsort(texts, kind="stable")
-        symbol, texts = np.r_[self.symbols(word, ending), np.full(n, self.size - 1)][order], texts[order]
-        one = np.r_[self.size - 1, symbol[:-1]]
-        two = np.where(one == self.size - 1, self.size - 1, np.r_[self.size - 1, one[:-1]])
-        return symbol, texts, one, two
+def symbols_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A mark, then every text's words and mark; their text numbers; how many symbols of context each has."""
+    word, text = words_of(data, offsets)
+    sizes = np.bincount(text, minlength=len(offsets) - 1) + 1
+    symbol = np.full(len(word) + len(sizes) + 1, MARK)
+    symbol[np.arange(len(word)) + text + 1] = word
+    place = np.arange(1, len(symbol)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return symbol, np.r_[0, np.repeat(np.arange(len(sizes)), sizes)], np.r_[0, place]
 
 
-@dataclass
-class SuffixTree:
-    alphabet: Alphabet
-    single: np.ndarray  # state of each context of one symbol; 0 is the root
-    double: dict[int, int]  # states of contexts of two symbols
-    log_next: np.ndarray  # log10 probability of each symbol in each state
-    class_total: np.ndarray  # tokens and distinct words of each symbol's class
-    class_words: np.ndarray
-    tokens: int
-    distinct: int
-    texts: int
+def sequences(symbol: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length up to ``longest``, the keys of the sequences that end at each symbol."""
+    key, power = symbol.copy(), powers(longest + 1)
+    for length in range(1, longest + 1):
+        if length > 1:
+            key[length - 1:] += symbol[:len(symbol) - length + 1] * power[length - 1]
+        yield length, key
+
+
+def bitmap(keys: DataFrame) -> np.ndarray:
+    """Bits by the leading bits of each ``key``: all keys pass, and few others."""
+    bits = min(MOST_BITS, max(10, math.ceil(math.log2(32 * (keys.count() or 1)))))
+    bit = f"cast(shiftrightunsigned(key, {64 - bits}) & 63 as int)"
+    rows = keys.groupBy(F.shiftrightunsigned("key", 70 - bits).alias("slot")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("held")).toArrow()
+    out = np.zeros(1 << (bits - 6), np.int64)
+    out[rows.column("slot").to_numpy()] = rows.column("held").to_numpy()
+    return out.view(np.uint64)
 
-    def __post_init__(self) -> None:
-        self.pair_state = np.full(self.alphabet.size**2, -1, np.int32)
-        for pair, state in self.double.items():
-            self.pair_state[pair] = state
 
-    def states(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-        """The longest retained suffix of each context."""
-        pair = self.pair_state[two * self.alphabet.size + one]
-        return np.where(pair >= 0, pair, self.single[one])
+def passes(held: np.ndarray, key: np.ndarray) -> np.ndarray:
+    at = key >> np.uint64(64 - (len(held) * 64).bit_length() + 1)
+    return (held[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def word_table(training: DataFrame) -> DataFrame:
-    """``word`` (hash), ``ending`` and ``c``, its number of tokens, over all texts."""
+    """``key`` (hash) and ``c``, its number of tokens, of every word of all texts."""
     def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             for _, data, offsets in text_groups(frame.column(0)):
-                word, ending, _ = words_of(data, offsets)
-                found, at, n = np.unique(word, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found), pa.array(ending[at].astype(np.int32)), pa.array(n)], ["word", "ending", "n"])
+                found, n = np.unique(words_of(data, offsets)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return (training.select("text").mapInArrow(batches, "word bigint, ending int, n bigint")
-            .groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("c")))
+    return training.select("text").mapInArrow(batches, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("c"))
 
 
-def _symbol_counts(training: DataFrame, alphabet: Alphabet, contexts: np.ndarray | None) -> np.ndarray:
-    """Next-symbol counts after every symbol, or after the given pairs of symbols."""
-    k = alphabet.size
-    rows = k if contexts is None else len(contexts)
+def frequent_sequences(training: DataFrame, held: np.ndarray, part: int, lengths: range, ends: bool = True) -> DataFrame:
+    """``key`` and ``c`` of the sequences of ``lengths`` that occur ``LEAST`` times.
+
+    ``held`` is the bitmap of all frequent sequences of ``part`` symbols; a frequent sequence
+    consists of such parts.  ``ends`` adds ``length`` and the ``first`` and ``last`` symbol.
+    """
+    shared = training.sparkSession.sparkContext.broadcast(held)
+    names = ["key", "length", "first", "last"] if ends else ["key"]
+
+    def found(data: np.ndarray, offsets: np.ndarray) -> Iterator[list[np.ndarray]]:
+        symbol, _, context = symbols_of(data, offsets)
+        frequent = whole = np.zeros(len(symbol), bool)
+        for length, key in sequences(symbol, lengths[-1]):
+            if length == part:
+                frequent = passes(shared.value, key) & (context >= part - 1)
+                whole = frequent
+            elif length > part:
+                whole = frequent & np.r_[False, whole[:-1]] & (context >= length - 1)
+            if length in lengths:
+                at = np.flatnonzero(whole[1:]) + 1
+                columns = [key[at], np.full(len(at), length, np.uint64), symbol[at - length + 1], symbol[at]]
+                yield columns[:len(names)]
+
+    def counted(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*parts)]
+        if ends:
+            _, at, n = np.unique(columns[0], return_index=True, return_counts=True)
+            columns = [c[at] for c in columns]
+        else:
+            columns[0], n = np.unique(columns[0], return_counts=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)], [*names, "n"])
 
     def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(rows * k, np.int64)
         for frame in frames:
             for _, data, offsets in text_groups(frame.column(0)):
-                symbol, _, one, two = alphabet.sequence(data, offsets)
-                if contexts is not None:
-                    pair = two * k + one
-                    at = np.minimum(np.searchsorted(contexts, pair), rows - 1)
-                    known = contexts[at] == pair
-                    one, symbol = at[known], symbol[known]
-                total += np.bincount(one * k + symbol, minlength=rows * k)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["code", "n"])
-
-    out = np.zeros(rows * k)
-    summed = training.select("text").mapInArrow(batches, "code bigint, n bigint").groupBy("code").agg(F.sum("n"))
-    for code, n in summed.collect():
-        out[code] = n
-    return out.reshape(rows, k)
-
-
-def _divergence(own: np.ndarray, other: np.ndarray) -> float:
-    seen = own > 0
-    return float((own[seen] * np.log(own[seen] / other[seen])).sum())
-
-
-def fit(training: DataFrame, vocabulary: DataFrame) -> SuffixTree:
-    """Build the tree from all texts of ``training`` and their word table."""
+                yield counted(list(found(data, offsets)))
+
+    schema = ", ".join(f"{name} bigint" for name in [*names, "n"])
+    return (training.select("text").mapInArrow(batches, schema).groupBy(*names).agg(F.sum("n").alias("c"))
+            .where(F.col("c") >= LEAST))
+
+
+def with_parts(found: DataFrame) -> DataFrame:
+    """Adds the keys of each sequence without its last symbol, without its first, and without both."""
+    def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in frames:
+            key, length, first, last = (frame.column(i).to_numpy().view(np.uint64) for i in range(4))
+            power = powers(int(length.max(initial=1)) + 1)
+            context = (key - last) * INVERSE
+            parts = [context, key - first * power[length - np.uint64(1)], context - first * power[length - np.uint64(2)]]
+            yield pa.RecordBatch.from_arrays(
+                [frame.column(0), frame.column(1), frame.column(4), *(pa.array(p.view(np.int64)) for p in parts)],
+                ["key", "length", "c", "context", "suffix", "inner"])
+
+    return found.select("key", "length", "first", "last", "c").mapInArrow(
+        batches, "key bigint, length bigint, c bigint, context bigint, suffix bigint, inner bigint")
+
+
+def retained_contexts(found: DataFrame, counts: DataFrame) -> DataFrame:
+    """Contexts of the sequences ``found`` whose next symbols diverge from those of their suffix.
+
+    ``counts`` has ``key`` and ``c`` of all frequent sequences up to that length.  Next symbols
+    that are not frequent after the context count together; ``rest`` is their number.
+    """
+    named = lambda key, c: counts.select(F.col("key").alias(key), F.col("c").alias(c))
+    other = F.col("total") - F.col("seen")
+    gain = F.col("gain") + F.when(other > 0, other * F.ln(other / (F.col("around") - F.col("shorter")))).otherwise(0.0)
+    return (found.join(named("suffix", "after"), "suffix").groupBy("context", "inner", "length")
+            .agg(F.sum("c").alias("seen"), F.sum("after").alias("shorter"),
+                 F.sum(F.col("c") * F.ln(F.col("c") / F.col("after"))).alias("gain"))
+            .join(named("context", "total"), "context").join(named("inner", "around"), "inner")
+            .where(gain / F.col("total") + F.ln(F.col("around") / F.col("total")) >= DIVERGENCE)
+            .select(F.col("context").alias("key"), (F.col("length") - 1).alias("length"),
+                    F.col("total").alias("c"), other.alias("rest")))
+
+
+@dataclass
+class SuffixTree:
+    """What every task needs; the counts are in ``nodes``."""
+
+    held: np.ndarray  # bitmap of the sequences in nodes
+    longest: int  # symbols of the longest sequence
+    tokens: int
+    distinct: int
+    texts: int
+
+
+def fit(training: DataFrame, folder: str) -> tuple[SuffixTree, DataFrame]:
+    """Build the tree from all texts of ``training``, with its tables in ``folder``.
+
+    The second result has ``key`` and ``c`` of all words and of the sequences that follow a
+    retained context, and for retained contexts a row with ``rest`` too.
+    """
+    spark = training.sparkSession
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = training.count()
-    totals = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    words = stored(word_table(training), "words")
+    totals = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     tokens, distinct = totals[0] + texts, totals[1] + (texts > 0)
-    least = max(SHARE * tokens, 1)
-    # At most 1 / SHARE words and 65,536 endings reach the driver.
-    frequent = np.sort(np.array([r[0] for r in vocabulary.where(F.col("c") >= least).select("word").collect()], np.int64))
-    endings = vocabulary.where(F.col("c") < least).groupBy("ending").agg(F.sum("c"), F.count("*")).collect()
-    large = sorted(r[0] for r in endings if r[1] >= least)
-    size = len(frequent) + len(large) + 2
-    classes = np.full(65_536, size - 2, np.int64)
-    classes[large] = len(frequent) + np.arange(len(large))
-    class_total, class_words = np.zeros(size), np.zeros(size)
-    for ending, c, n in endings:
-        class_total[classes[ending]] += c
-        class_words[classes[ending]] += n
-    alphabet = Alphabet(frequent, classes, size)
-
-    after = _symbol_counts(training, alphabet, None)
-    root = (after.sum(axis=0) + 0.5) / (after.sum() + 0.5 * size)
-    rows, single, double = [root], np.zeros(size, np.int64), {}
-
-    def retain(counts: np.ndarray, parent: int) -> int | None:
-        total = counts.sum()
-        if total < least or _divergence(counts / total, rows[parent]) < DIVERGENCE:
-            return None
-        rows.append((counts + SMOOTHING * rows[parent]) / (total + SMOOTHING))
-        return len(rows) - 1
-
-    for one in range(size):
-        single[one] = retain(after[one], 0) or 0
-    pairs = np.flatnonzero(after.reshape(-1) >= least)  # two symbols in a row; a text's end starts anew
-    pairs = pairs[pairs % size != size - 1]
-    if len(pairs):
-        for pair, counts in zip(pairs.tolist(), _symbol_counts(training, alphabet, pairs)):
-            state = retain(counts, single[pair % size])
-            if state:
-                double[pair] = state
-    return SuffixTree(alphabet, single, double, np.log10(np.stack(rows)), class_total, class_words,
-                      int(tokens), int(distinct), texts)
+    marks = spark.createDataFrame([(int(MARK.view(np.int64)), texts), (0, tokens)], "key bigint, c bigint")
+    counts = words.union(marks).where(F.col("c") >= LEAST)
+
+    pairs = stored(frequent_sequences(training, bitmap(counts), 1, range(2, 3), ends=False), "pairs")
+    held, part, nodes = bitmap(pairs), 2, None
+    for longest in LONGEST:
+        lengths = range(part + (part > 2), longest + 1)
+        found = stored(with_parts(frequent_sequences(training, held, part, lengths)), f"sequences-{longest}")
+        counts = counts.union(found.select("key", "c"))
+        contexts = stored(retained_contexts(found, counts), f"contexts-{longest}")
+        after = found.join(contexts.select(F.col("key").alias("context")), "context", "left_semi")
+        level = contexts.union(after.select("key", "length", "c", F.lit(None).cast("bigint")))
+        nodes = level if nodes is None else nodes.union(level)
+        if contexts.where(F.col("length") == longest - 1).isEmpty():
+            break
+        held, part = bitmap(found.where(F.col("length") == longest)), longest
+    nodes = stored(nodes, "nodes")
+    tree = SuffixTree(bitmap(nodes), nodes.agg(F.max("length")).first()[0] or 1, int(tokens), int(distinct), texts)
+    return tree, nodes.select("key", "c", "rest").union(words.select("key", "c", F.lit(None).cast("bigint")))
+
+
+class Lookup:
+    """Finds the rows of distinct keys."""
+
+    def __init__(self, rows: pa.Table):
+        key = rows.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(key)
+        self.key = key[order]
+        self.c = rows.column("c").to_numpy()[order]
+        self.rest = rows.column("rest").fill_null(0).to_numpy()[order]
+
+    def rows(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``key`` that are known, and their rows."""
+        if not len(self.key):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+        known = np.flatnonzero(self.key[at] == key)
+        return known, at[known]
+
+    def counts(self, key: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(key))
+        known, row = self.rows(key)
+        out[known] = self.c[row]
+        return out
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -190,59 +251,56 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = rows.where(~F.col("held_out")).select("text")
-    folder = run_dir(docs.sparkSession, "words")
-    word_table(training).write.parquet(folder)
-    vocabulary = docs.sparkSession.read.parquet(folder)
-    shared = docs.sparkSession.sparkContext.broadcast(fit(training, vocabulary))
+    fitted, nodes = fit(rows.where(~F.col("held_out")).select("text"), run_dir(docs.sparkSession, "tree"))
+    shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     characters = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = math.ceil(characters / BLOCK_CHARACTERS) or 1
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
 
     def asked(table: pa.Table) -> pa.Table:
-        found = [np.zeros(0, np.int64)]
+        tree, found = shared.value, [np.array([MARK])]
         for batch in table.to_batches():
             for _, data, offsets in text_groups(batch.column("text")):
-                found.append(np.unique(words_of(data, offsets)[0]))
-        found = np.unique(np.concatenate(found))
+                symbol, _, context = symbols_of(data, offsets)
+                for length, key in sequences(symbol, tree.longest):
+                    found.append(np.unique(key if length == 1 else key[(context >= length - 1) & passes(tree.held, key)]))
+        found = np.unique(np.concatenate(found)).view(np.int64)
         block = table.column("block")[0].as_py()
-        return pa.table({"block": pa.array(np.full(len(found), block, np.int32)), "word": found})
+        return pa.table({"block": pa.array(np.full(len(found), block, np.int32)), "key": found})
 
     def scored(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        tree = shared.value
-        k, out = tree.alphabet.size, []
-        order = np.argsort(counts.column("word").to_numpy())
-        known = counts.column("word").to_numpy()[order]
-        c_known = counts.column("c").to_numpy()[order]
-        log_all = math.log10(tree.tokens + 0.5 * (tree.distinct + 1))
+        tree, out = shared.value, []
+        is_context = pc.is_valid(counts.column("rest"))
+        contexts, known = Lookup(counts.filter(is_context)), Lookup(counts.filter(pc.invert(is_context)))
+        everything = tree.tokens + 0.5 * (tree.distinct + 1)
         for batch in texts.to_batches():
             for first, data, offsets in text_groups(batch.column("text")):
                 n = len(offsets) - 1
-                word, ending, text = words_of(data, offsets)
-                c = np.zeros(len(word))
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, word), len(known) - 1)
-                    c = np.where(known[at] == word, c_known[at], 0)
-                own = np.log10(c + 0.5)
-                base = summed_by(own - log_all, text, n) + math.log10(tree.texts + 0.5) - log_all
-                symbol = tree.alphabet.symbols(word, ending)
-                of_class = own - np.log10(tree.class_total[symbol] + 0.5 * (tree.class_words[symbol] + 1))
-                of_class[symbol < len(tree.alphabet.frequent)] = 0
-                symbol, texts_of, one, two = tree.alphabet.sequence(data, offsets)
-                steps = tree.log_next.reshape(-1)[tree.states(one, two) * k + symbol]
+                symbol, text, context = symbols_of(data, offsets)
+                c = np.where(symbol == MARK, tree.texts, known.counts(symbol))
+                chance = (c + 0.5) / everything
+                base = np.log10(chance)
+                before = symbol[:0]
+                for length, key in sequences(symbol, tree.longest):
+                    if length > 1:
+                        at = np.flatnonzero(context >= length - 1)
+                        hit, row = contexts.rows(before[at - 1])
+                        at = at[hit]
+                        chance[at] = ((known.counts(key[at]) + (contexts.rest[row] + SMOOTHING) * chance[at])
+                                      / (contexts.c[row] + SMOOTHING))
+                    before = key.copy()
                 out.append(pa.table({
                     "doc_id": batch.column("doc_id").slice(first, n), "held_out": batch.column("held_out").slice(first, n),
-                    "n_tokens": np.bincount(text, minlength=n) + 1,
-                    "n_known": np.bincount(text[c > 0], minlength=n) + int(tree.texts > 0),
-                    "train_tokens": np.full(n, tree.tokens), "base_score": base,
-                    "score": summed_by(of_class, text, n) + summed_by(steps, texts_of, n)}))
+                    "n_tokens": np.bincount(text[1:], minlength=n), "n_known": np.bincount(text[1:][c[1:] > 0], minlength=n),
+                    "train_tokens": np.full(n, tree.tokens), "base_score": summed_by(base[1:], text[1:], n),
+                    "score": summed_by(np.log10(chance[1:]), text[1:], n)}))
         return pa.concat_tables(out) if out else empty.empty_table()
 
     empty = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                        ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    counts = (dealt.groupBy("block").applyInArrow(asked, "block int, word bigint")
-              .join(vocabulary.select("word", "c"), "word").select("block", "word", "c"))
+    counts = (dealt.groupBy("block").applyInArrow(asked, "block int, key bigint")
+              .join(nodes, "key").select("block", "key", "c", "rest"))
     return dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
         scored, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                 "base_score double, score double")

@@ -123,6 +123,16 @@ def test_tree_beats_word_frequencies_on_held_out_text(spark):
     assert got.loc[got["doc_id"] == 60, "n_tokens"].item() == 1
 
 
+def test_tree_knows_rare_words_by_long_contexts(spark):
+    rare = ["p m n a", "q m n b"] * 40  # made up for the test: three words tell the fourth
+    texts = [" ".join(f"w{i}" for i in range(k, k + 1000)) for k in range(0, 100_000, 1000)] + rare
+    rows = [(i, t, False) for i, t in enumerate(texts)] + [(-1, "p m n a", True), (-2, "p m n b", True)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, held boolean")
+    got = {r["doc_id"]: r for r in suffix_tree.score(frame, F.col("held")).where("held_out").collect()}
+    assert got[-1]["base_score"] == pytest.approx(got[-2]["base_score"])
+    assert got[-1]["score"] > got[-2]["score"] + 1
+
+
 def test_classifiers_find_their_label():
     bad = ["All is well here. You vile toad! Good day."] * 8  # made up for the test
     good = ["All is well here. Good day to you."] * 40
