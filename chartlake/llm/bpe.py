@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -35,6 +35,19 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class PieceSizes(dict):
+    """Number of tokens of each piece, found when it is first asked for."""
+
+    def __init__(self, encode_piece: Callable[[bytes], list[int]]):
+        self.encode_piece = encode_piece
+
+    def __missing__(self, piece: str) -> int:
+        if len(self) >= MOST_REMEMBERED:
+            self.clear()
+        self[piece] = size = len(self.encode_piece(piece.encode()))
+        return size
+
+
 class BytePairCodec:
     """Encodes and decodes as the tokenizer file says (byte-level BPE, no normaliser)."""
 
@@ -74,6 +87,7 @@ class BytePairCodec:
             if self.special else None
         self.fits: dict[tuple[int, int], bool] = {}
         self.known: dict[str, tuple[int, str, bytes]] = {}
+        self.piece_sizes = PieceSizes(self.encode_piece)
 
     def _shorter_tokens(self, texts: list[bytes], vocabulary: dict[str, int]) -> list[int]:
         """For each token, the longest other one that it starts with, or -1."""
@@ -168,6 +182,11 @@ class BytePairCodec:
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(ids for _, _, ids in self._parts(text)), np.int32)
 
+    def count(self, text: str) -> int:
+        between = self.specials.split(text) if self.specials else [text]
+        size = self.piece_sizes.__getitem__
+        return len(between) - 1 + sum(sum(map(size, self.pieces.findall(part))) for part in between)
+
     def decode(self, ids: np.ndarray) -> str:
         starts = self.offsets[ids]
         sizes = self.offsets[ids + 1] - starts
@@ -213,3 +232,16 @@ def encoded(docs: DataFrame, definition: str, with_ids: bool = False) -> DataFra
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         batches, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
                  + ", ids array<int>" * with_ids)
+
+
+def token_counts(docs: DataFrame, definition: str) -> DataFrame:
+    """``doc_id`` and ``n_tokens``, as ``encoded`` has them, without the work for digests and decoding."""
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_of(shared.value)
+        for frame in frames:
+            counts = [codec.count(t.as_py() or "") for t in frame.column(1)]
+            yield pa.RecordBatch.from_arrays([frame.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(batches, "doc_id bigint, n_tokens bigint")

@@ -26,15 +26,25 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, root, "documents"), words=3, max_bits=3)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``n_tokens``: its words by white space, plus one end mark; null text is empty."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", (F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")) + 1).alias("n_tokens"))
+def tokenizer_definition(tokenizer: str | None = None) -> str:
+    """Content of a tokenizer file; by default byte_bpe_50k.json in the folder TOKENIZER_DIR."""
+    return Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
+
+
+def sequence_sizes(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """``doc_id`` and ``n_tokens``: its model tokens plus one end mark; null text is empty.
+
+    They are stored, as packing reads them twice and encoding is the dear part.
+    """
+    folder = run_dir(docs.sparkSession, "sizes")
+    counts = bpe.token_counts(docs, tokenizer_definition(tokenizer))
+    counts.withColumn("n_tokens", F.col("n_tokens") + 1).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document placed into training sequences of the permitted lengths."""
-    return packing.pack(word_counts(read_table(spark, root, "documents")))
+    return packing.pack(sequence_sizes(read_table(spark, root, "documents")))
 
 
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -80,10 +90,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again.
 
-    ``tokenizer`` is a tokenizer file; by default byte_bpe_50k.json in the folder TOKENIZER_DIR.
+    ``tokenizer`` is a tokenizer file, as for ``tokenizer_definition``.
     """
-    path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return bpe.encoded(read_table(spark, root, "documents"), path.read_text(encoding="utf-8"))
+    return bpe.encoded(read_table(spark, root, "documents"), tokenizer_definition(tokenizer))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

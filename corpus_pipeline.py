@@ -52,7 +52,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place what is left into training sequences."""
-    return packing.pack(jobs.word_counts(docs))
+    return packing.pack(jobs.sequence_sizes(docs))
 
 
 STAGES = [

@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chartlake.llm import bpe, packing, quality, repeats, simhash, sketch, suffix_tree, topk, toxicity, warc
+from chartlake.llm import bpe, jobs, packing, quality, repeats, simhash, sketch, suffix_tree, topk, toxicity, warc
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string"
 
@@ -79,6 +79,7 @@ def test_encoding_equals_the_tokenizers_library():
         ids = codec.encode(text)
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
         assert codec.decode(ids) == text
+        assert codec.count(text) == len(ids)
 
 
 def test_archives_round_trip(spark, tmp_path):
@@ -103,6 +104,13 @@ def test_packing_places_every_token_once(spark):
     assert (bins["used"] <= bins["length"]).all() and ((bins["used"] > bins["length"] / 2) | (bins["length"] == 4)).all()
 
 
+def test_sequences_are_filled_by_model_tokens(docs):
+    library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    got = {r["doc_id"]: r["n_tokens"] for r in jobs.sequence_sizes(docs).collect()}
+    assert got == {i: len(library.encode(t or "", add_special_tokens=False).ids) + 1
+                   for i, t in enumerate(made_up_texts())}
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD_VECTORS", 60)
     values = np.random.default_rng(1).integers(-3, 3, (200, 4)) / 256
