@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import bpe, packing, quality, repeats, simhash, sketch, suffix_tree, topk, toxicity, warc
+from chartlake.llm import (
+    bpe, filter_audit, packing, quality, ranked_search, repeats, simhash, sketch, suffix_tree, topk, toxicity, warc, whole_tokens,
+)
 from chartlake.llm.labelled import labelled_sample, remainder
 from chartlake.session import run_dir
 from chartlake.sources.tables import read_table
@@ -105,3 +107,21 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a model learned from four fifths of them."""
     return suffix_tree.score(read_table(spark, root, "documents"), remainder(5) == 1)
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Model tokens of every document, and whether they exceed a context of 512.
+
+    ``tokenizer`` is a tokenizer file, as for ``tokenizer_definition``.
+    """
+    return whole_tokens.count_tokens(read_table(spark, root, "documents"), tokenizer_definition(tokenizer), limit=512)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, in every order that they could run in."""
+    return filter_audit.audit(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
