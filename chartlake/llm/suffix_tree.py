@@ -10,12 +10,15 @@ Words, contexts and their counts grow with the corpus and stay in tables.  The d
 only bitmaps that tell most rare word sequences apart, so that these need not be counted or
 looked up; what passes is counted exactly.  To score, documents are dealt into blocks; a
 block asks for the counts of its own distinct words and contexts only.
+
+Keys are 64-bit hashes.  They travel sorted, as arrays cut into ranges, and not as single rows:
+whoever asks for a range's keys gets their counts back in the same order.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +34,8 @@ LEAST = 10
 DIVERGENCE = 0.02  # nats between a context's distribution and its suffix's
 SMOOTHING = 5.0  # tokens that the suffix's distribution counts for
 BLOCK_CHARACTERS = 12_000_000
+RANGE_CHARACTERS = 4_000_000  # text that a range of keys stands for
+HELD_KEYS = 1_500_000  # keys that a task counts before it passes them on
 LONGEST = (4, 8)  # symbols of a context and the next one, counted in two passes
 MOST_BITS = 28  # a bitmap has up to 2^28 bits
 
@@ -81,25 +86,75 @@ def passes(held: np.ndarray, key: np.ndarray) -> np.ndarray:
     return (held[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def word_table(training: DataFrame) -> DataFrame:
-    """``key`` (hash) and ``c``, its number of tokens, of every word of all texts."""
+def in_ranges(columns: list[np.ndarray], names: list[str], ranges: int, **same: int) -> pa.RecordBatch:
+    """Arrays of ``columns`` for each range of the first one, the keys in ascending order."""
+    of_range = (columns[0] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    borders = np.searchsorted(of_range, np.arange(ranges + 1, dtype=np.uint64))
+    used = np.flatnonzero(np.diff(borders))
+    offsets = pa.array(np.r_[borders[used], len(of_range)], pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(c.view(np.int64))) for c in columns]
+    fixed = [pa.array(np.full(len(used), value, np.int32)) for value in same.values()]
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *fixed, *lists], ["range", *same, *names])
+
+
+def joined(table: pa.Table, name: str) -> np.ndarray:
+    """All elements of a column of arrays."""
+    return np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in table.column(name).chunks)])
+
+
+def added_up(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """One row for each key, in ascending order, with the sum of the last column."""
+    if not len(columns[0]):
+        return columns
+    order = np.argsort(columns[0])
+    key = columns[0][order]
+    at = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    return [key[at], *(c[order[at]] for c in columns[1:-1]), np.add.reduceat(columns[-1][order], at)]
+
+
+def tallied(training: DataFrame, found: Callable[[np.ndarray, np.ndarray], Iterator[list[np.ndarray]]], ranges: int,
+            least: int = 1, details: tuple[str, ...] = ()) -> DataFrame:
+    """``key`` and ``c``, as arrays by ``range``, of the keys that occur ``least`` times in all texts.
+
+    ``found`` yields keys of a group of texts, with ``details`` that depend on the key.
+    """
+    names = ["key", *details, "c"]
+    schema = "range int, " + ", ".join(f"{name} array<bigint>" for name in names)
+
     def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
         for frame in frames:
             for _, data, offsets in text_groups(frame.column(0)):
-                found, n = np.unique(words_of(data, offsets)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
+                held += [added_up([*columns, np.ones(len(columns[0]), np.int64)]) for columns in found(data, offsets)]
+                if sum(len(h[0]) for h in held) > HELD_KEYS:
+                    held = [added_up([np.concatenate(c) for c in zip(*held)])]
+                    if len(held[0][0]) > HELD_KEYS // 2:
+                        yield in_ranges(held.pop(), names, ranges)
+        if held:
+            yield in_ranges(added_up([np.concatenate(c) for c in zip(*held)]), names, ranges)
+
+    def totals(table: pa.Table) -> pa.Table:
+        columns = added_up([joined(table, name).view(np.uint64) for name in names[:-1]] + [joined(table, "c")])
+        often = columns[-1] >= least
+        return pa.Table.from_batches([in_ranges([c[often] for c in columns], names, ranges)])
+
+    return training.select("text").mapInArrow(batches, schema).groupBy("range").applyInArrow(totals, schema)
+
 
-    return training.select("text").mapInArrow(batches, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("c"))
+def as_rows(tally: DataFrame) -> DataFrame:
+    """A row for each key of a tally."""
+    names = [c for c in tally.columns if c != "range"]
+    return tally.select(F.inline(F.arrays_zip(*names)))
 
 
-def frequent_sequences(training: DataFrame, held: np.ndarray, part: int, lengths: range, ends: bool = True) -> DataFrame:
-    """``key`` and ``c`` of the sequences of ``lengths`` that occur ``LEAST`` times.
+def frequent_sequences(training: DataFrame, held: np.ndarray, part: int, lengths: range, ranges: int,
+                       ends: bool = True) -> DataFrame:
+    """Tally of the sequences of ``lengths`` that occur ``LEAST`` times.
 
     ``held`` is the bitmap of all frequent sequences of ``part`` symbols; a frequent sequence
     consists of such parts.  ``ends`` adds ``length`` and the ``first`` and ``last`` symbol.
     """
     shared = training.sparkSession.sparkContext.broadcast(held)
-    names = ["key", "length", "first", "last"] if ends else ["key"]
 
     def found(data: np.ndarray, offsets: np.ndarray) -> Iterator[list[np.ndarray]]:
         symbol, _, context = symbols_of(data, offsets)
@@ -112,26 +167,9 @@ def frequent_sequences(training: DataFrame, held: np.ndarray, part: int, lengths
                 whole = frequent & np.r_[False, whole[:-1]] & (context >= length - 1)
             if length in lengths:
                 at = np.flatnonzero(whole[1:]) + 1
-                columns = [key[at], np.full(len(at), length, np.uint64), symbol[at - length + 1], symbol[at]]
-                yield columns[:len(names)]
-
-    def counted(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-        columns = [np.concatenate(c) for c in zip(*parts)]
-        if ends:
-            _, at, n = np.unique(columns[0], return_index=True, return_counts=True)
-            columns = [c[at] for c in columns]
-        else:
-            columns[0], n = np.unique(columns[0], return_counts=True)
-        return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)], [*names, "n"])
+                yield [key[at], np.full(len(at), length, np.uint64), symbol[at - length + 1], symbol[at]][:4 if ends else 1]
 
-    def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in frames:
-            for _, data, offsets in text_groups(frame.column(0)):
-                yield counted(list(found(data, offsets)))
-
-    schema = ", ".join(f"{name} bigint" for name in [*names, "n"])
-    return (training.select("text").mapInArrow(batches, schema).groupBy(*names).agg(F.sum("n").alias("c"))
-            .where(F.col("c") >= LEAST))
+    return tallied(training, found, ranges, LEAST, ("length", "first", "last") if ends else ())
 
 
 def with_parts(found: DataFrame) -> DataFrame:
@@ -179,11 +217,17 @@ class SuffixTree:
     texts: int
 
 
-def fit(training: DataFrame, folder: str) -> tuple[SuffixTree, DataFrame]:
+def ranges_of(texts: DataFrame) -> int:
+    """How many ranges the keys of ``texts`` are cut into."""
+    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    return math.ceil(characters / RANGE_CHARACTERS) or 1
+
+
+def fit(training: DataFrame, folder: str, ranges: int) -> tuple[SuffixTree, DataFrame]:
     """Build the tree from all texts of ``training``, with its tables in ``folder``.
 
-    The second result has ``key`` and ``c`` of all words and of the sequences that follow a
-    retained context, and for retained contexts a row with ``rest`` too.
+    The second result has arrays of ``key``, ``c`` and ``rest`` by ``range``, for all words and for
+    the sequences that follow a retained context; ``rest`` is -1 but for retained contexts.
     """
     spark = training.sparkSession
 
@@ -192,39 +236,47 @@ def fit(training: DataFrame, folder: str) -> tuple[SuffixTree, DataFrame]:
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = training.count()
-    words = stored(word_table(training), "words")
-    totals = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    words = stored(tallied(training, lambda data, offsets: iter([[words_of(data, offsets)[0]]]), ranges), "words")
+    totals = words.agg(F.coalesce(F.sum(F.aggregate("c", F.lit(0).cast("bigint"), lambda a, c: a + c)), F.lit(0)),
+                       F.coalesce(F.sum(F.size("key")), F.lit(0))).first()
     tokens, distinct = totals[0] + texts, totals[1] + (texts > 0)
     marks = spark.createDataFrame([(int(MARK.view(np.int64)), texts), (0, tokens)], "key bigint, c bigint")
-    counts = words.union(marks).where(F.col("c") >= LEAST)
+    counts = as_rows(words).union(marks).where(F.col("c") >= LEAST)
 
-    pairs = stored(frequent_sequences(training, bitmap(counts), 1, range(2, 3), ends=False), "pairs")
+    pairs = as_rows(stored(frequent_sequences(training, bitmap(counts), 1, range(2, 3), ranges, ends=False), "pairs"))
     held, part, nodes = bitmap(pairs), 2, None
     for longest in LONGEST:
         lengths = range(part + (part > 2), longest + 1)
-        found = stored(with_parts(frequent_sequences(training, held, part, lengths)), f"sequences-{longest}")
+        sequences = as_rows(frequent_sequences(training, held, part, lengths, ranges))
+        found = stored(with_parts(sequences), f"sequences-{longest}")
         counts = counts.union(found.select("key", "c"))
         contexts = stored(retained_contexts(found, counts), f"contexts-{longest}")
         after = found.join(contexts.select(F.col("key").alias("context")), "context", "left_semi")
-        level = contexts.union(after.select("key", "length", "c", F.lit(None).cast("bigint")))
+        level = contexts.union(after.select("key", "length", "c", F.lit(-1).cast("bigint")))
         nodes = level if nodes is None else nodes.union(level)
         if contexts.where(F.col("length") == longest - 1).isEmpty():
             break
         held, part = bitmap(found.where(F.col("length") == longest)), longest
     nodes = stored(nodes, "nodes")
     tree = SuffixTree(bitmap(nodes), nodes.agg(F.max("length")).first()[0] or 1, int(tokens), int(distinct), texts)
-    return tree, nodes.select("key", "c", "rest").union(words.select("key", "c", F.lit(None).cast("bigint")))
+
+    def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in frames:
+            columns = [c.to_numpy().view(np.uint64) for c in frame.columns]
+            order = np.argsort(columns[0])
+            yield in_ranges([c[order] for c in columns], ["key", "c", "rest"], ranges)
+
+    packed = nodes.select("key", "c", "rest").mapInArrow(
+        batches, "range int, key array<bigint>, c array<bigint>, rest array<bigint>")
+    plain = F.transform("c", lambda c: F.lit(-1).cast("bigint"))
+    return tree, packed.union(words.select("range", "key", "c", plain))
 
 
 class Lookup:
-    """Finds the rows of distinct keys."""
+    """Counts of distinct keys in ascending order."""
 
-    def __init__(self, rows: pa.Table):
-        key = rows.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(key)
-        self.key = key[order]
-        self.c = rows.column("c").to_numpy()[order]
-        self.rest = rows.column("rest").fill_null(0).to_numpy()[order]
+    def __init__(self, key: np.ndarray, c: np.ndarray, rest: np.ndarray):
+        self.key, self.c, self.rest = key, c, rest
 
     def rows(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``key`` that are known, and their rows."""
@@ -240,6 +292,42 @@ class Lookup:
         out[known] = self.c[row]
         return out
 
+    def contexts(self) -> Lookup:
+        """The retained contexts only."""
+        held = self.rest >= 0
+        return Lookup(self.key[held], self.c[held], self.rest[held])
+
+
+def asked_keys(tree: SuffixTree, texts: pa.Table) -> np.ndarray:
+    """The distinct words and sequences whose counts a block of texts needs, in ascending order."""
+    found = [np.array([MARK])]
+    for batch in texts.to_batches():
+        for _, data, offsets in text_groups(batch.column("text")):
+            symbol, _, context = symbols_of(data, offsets)
+            for length, key in sequences(symbol, tree.longest):
+                found.append(np.unique(key if length == 1 else key[(context >= length - 1) & passes(tree.held, key)]))
+    return np.unique(np.concatenate(found))
+
+
+def answered(asked: pa.Table, table: pa.Table) -> pa.Table:
+    """For each array of keys in ``asked``, their counts from ``table``: 0 and -1 for unknown ones."""
+    key, c, rest = joined(table, "key").view(np.uint64), joined(table, "c"), joined(table, "rest")
+    order = np.lexsort((-rest, key))  # a context's own row comes before its row as a sequence
+    key = key[order]
+    first = np.ones(len(key), bool)
+    first[1:] = key[1:] != key[:-1]
+    known = Lookup(key[first], c[order][first], rest[order][first])
+    found, row = known.rows(joined(asked, "key").view(np.uint64))
+    columns = []
+    for values, unknown in ((known.c, 0), (known.rest, -1)):
+        out = np.full(len(joined(asked, "key")), unknown)
+        out[found] = values[row]
+        columns.append(out)
+    sizes = pc.list_value_length(asked.column("key").combine_chunks()).to_numpy()
+    offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+    return pa.table([asked.column("block"), asked.column("range"), *(pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns)],
+                    ["block", "range", "c", "rest"])
+
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """Learn from the rows where ``held_out`` is false and score all.
@@ -251,28 +339,23 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    fitted, nodes = fit(rows.where(~F.col("held_out")).select("text"), run_dir(docs.sparkSession, "tree"))
+    ranges = ranges_of(rows)
+    fitted, counts = fit(rows.where(~F.col("held_out")).select("text"), run_dir(docs.sparkSession, "tree"), ranges)
     shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
     characters = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = math.ceil(characters / BLOCK_CHARACTERS) or 1
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
 
-    def asked(table: pa.Table) -> pa.Table:
-        tree, found = shared.value, [np.array([MARK])]
-        for batch in table.to_batches():
-            for _, data, offsets in text_groups(batch.column("text")):
-                symbol, _, context = symbols_of(data, offsets)
-                for length, key in sequences(symbol, tree.longest):
-                    found.append(np.unique(key if length == 1 else key[(context >= length - 1) & passes(tree.held, key)]))
-        found = np.unique(np.concatenate(found)).view(np.int64)
-        block = table.column("block")[0].as_py()
-        return pa.table({"block": pa.array(np.full(len(found), block, np.int32)), "key": found})
+    def asked(texts: pa.Table) -> pa.Table:
+        block = texts.column("block")[0].as_py()
+        return pa.Table.from_batches([in_ranges([asked_keys(shared.value, texts)], ["key"], ranges, block=block)])
 
-    def scored(texts: pa.Table, counts: pa.Table) -> pa.Table:
+    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
         tree, out = shared.value, []
-        is_context = pc.is_valid(counts.column("rest"))
-        contexts, known = Lookup(counts.filter(is_context)), Lookup(counts.filter(pc.invert(is_context)))
+        answers = answers.sort_by("range")
+        known = Lookup(asked_keys(tree, texts), joined(answers, "c"), joined(answers, "rest"))
+        contexts = known.contexts()
         everything = tree.tokens + 0.5 * (tree.distinct + 1)
         for batch in texts.to_batches():
             for first, data, offsets in text_groups(batch.column("text")):
@@ -295,12 +378,11 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                     "n_tokens": np.bincount(text[1:], minlength=n), "n_known": np.bincount(text[1:][c[1:] > 0], minlength=n),
                     "train_tokens": np.full(n, tree.tokens), "base_score": summed_by(base[1:], text[1:], n),
                     "score": summed_by(np.log10(chance[1:]), text[1:], n)}))
-        return pa.concat_tables(out) if out else empty.empty_table()
+        return pa.concat_tables(out)
 
-    empty = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                       ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    counts = (dealt.groupBy("block").applyInArrow(asked, "block int, key bigint")
-              .join(nodes, "key").select("block", "key", "c", "rest"))
-    return dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+    answers = (dealt.groupBy("block").applyInArrow(asked, "range int, block int, key array<bigint>").groupBy("range")
+               .cogroup(counts.groupBy("range"))
+               .applyInArrow(answered, "block int, range int, c array<bigint>, rest array<bigint>"))
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         scored, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                 "base_score double, score double")
