@@ -35,7 +35,7 @@ DIVERGENCE = 0.02  # nats between a context's distribution and its suffix's
 SMOOTHING = 5.0  # tokens that the suffix's distribution counts for
 BLOCK_CHARACTERS = 12_000_000
 RANGE_CHARACTERS = 4_000_000  # text that a range of keys stands for
-HELD_KEYS = 1_500_000  # keys that a task counts before it passes them on
+HELD_KEYS = 500_000  # keys that a task counts before it passes them on
 LONGEST = (4, 8)  # symbols of a context and the next one, counted in two passes
 MOST_BITS = 28  # a bitmap has up to 2^28 bits
 
@@ -125,11 +125,12 @@ def tallied(training: DataFrame, found: Callable[[np.ndarray, np.ndarray], Itera
         held: list[list[np.ndarray]] = []
         for frame in frames:
             for _, data, offsets in text_groups(frame.column(0)):
-                held += [added_up([*columns, np.ones(len(columns[0]), np.int64)]) for columns in found(data, offsets)]
-                if sum(len(h[0]) for h in held) > HELD_KEYS:
-                    held = [added_up([np.concatenate(c) for c in zip(*held)])]
-                    if len(held[0][0]) > HELD_KEYS // 2:
-                        yield in_ranges(held.pop(), names, ranges)
+                for columns in found(data, offsets):
+                    held.append(added_up([*columns, np.ones(len(columns[0]), np.int64)]))
+                    if sum(len(h[0]) for h in held) > HELD_KEYS:
+                        held = [added_up([np.concatenate(c) for c in zip(*held)])]
+                        if len(held[0][0]) > HELD_KEYS // 2:
+                            yield in_ranges(held.pop(), names, ranges)
         if held:
             yield in_ranges(added_up([np.concatenate(c) for c in zip(*held)]), names, ranges)
 
