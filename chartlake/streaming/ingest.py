@@ -20,27 +20,27 @@ from chartlake.operators import documents, keys
 from chartlake.schemas import DOCUMENT, HISTORY_COLUMNS
 from chartlake.sources import history as history_table
 from chartlake.sources.files import path_exists
-from chartlake.streaming.epochs import document_stream, run_available, write_epoch
+from chartlake.streaming.epochs import document_stream, run_batches, write_epoch
 
 
 def _stage_batch(spark: SparkSession, batch: DataFrame, load_dir: str, history_root: str,
-                 quarantine_root: str, epoch_id: int, base: DataFrame | None) -> None:
+                 quarantine_root: str, epoch_id: int, stream: str, base: DataFrame | None) -> None:
     """Quarantine null stamps and key this batch's new snapshots into ``load_dir``.
 
     ``batch`` is persisted by the caller because several actions read it;
     it is released here once the keyed rows are written.
     """
     try:
-        write_epoch(batch.where(F.col("snapshot_ts").isNull()), quarantine_root, epoch_id)
+        write_epoch(batch.where(F.col("snapshot_ts").isNull()), quarantine_root, epoch_id, stream)
         first = documents.first_landings(batch)
-        dates = [r[0] for r in first.select(F.col("snapshot_ts").cast("date")).distinct().collect()]
+        dates = [r[0] for r in batch.where("snapshot_ts is not null").select(F.col("snapshot_ts").cast("date"))
+                 .distinct().collect()]
         snapshot = ["playlist_id", F.col("data_last_refreshed_ts6").alias("snapshot_ts")]
         seen = history_table.read_history(spark, history_root, dates).select(*snapshot)
         if base is not None:
             seen = seen.unionByName(base.where(stamped_within("data_last_refreshed_ts6", dates))
                                     .select(*snapshot))
-        seen = seen.distinct()
-        fresh = first.join(seen, ["playlist_id", "snapshot_ts"], "left_anti")
+        fresh = first.join(seen.distinct(), ["playlist_id", "snapshot_ts"], "left_anti")
         keyed = keys.keyed_snapshots(documents.flatten(fresh))
         keyed.write.mode("overwrite").parquet(load_dir)
     finally:
@@ -48,11 +48,11 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, load_dir: str, history_r
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, history_root: str,
-                 quarantine_root: str, name: str, base: DataFrame | None = None) -> None:
+                 quarantine_root: str, name: str, stream: str = "batch", base: DataFrame | None = None) -> None:
     """Load one micro-batch of documents into history, idempotently."""
-    load_dir = f"{history_root.rstrip('/')}/_loads/{name}-{int(epoch_id)}"
+    load_dir = f"{history_root.rstrip('/')}/_loads/{name}-{stream}-{int(epoch_id)}"
     if not path_exists(spark, f"{load_dir}/_SUCCESS"):
-        _stage_batch(spark, batch.persist(), load_dir, history_root, quarantine_root, epoch_id, base)
+        _stage_batch(spark, batch.persist(), load_dir, history_root, quarantine_root, epoch_id, stream, base)
     rows = spark.read.parquet(load_dir).select(*HISTORY_COLUMNS)
     dates = [r[0] for r in rows.select(F.col("data_last_refreshed_ts6").cast("date"))
              .distinct().collect()]
@@ -64,12 +64,6 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, history_r
     history_table.write_history(missing, history_root, "append")
 
 
-def stream_id(spark: SparkSession, checkpoint: str) -> str:
-    """The id that Spark gave the stream when it made this checkpoint."""
-    saved = spark.read.json(f"{checkpoint.rstrip('/')}/metadata")
-    return saved.first()["id"]
-
-
 def incremental_ingest(spark: SparkSession, source: str, history_root: str,
                        quarantine_root: str, checkpoint: str, name: str = "ingest",
                        max_files_per_trigger: int | None = None, base: DataFrame | None = None) -> None:
@@ -78,9 +72,5 @@ def incremental_ingest(spark: SparkSession, source: str, history_root: str,
     Run it again later (same checkpoint) to pick up newly landed files.
     Snapshots in ``base``, history kept elsewhere, count as already loaded.
     """
-    stream = document_stream(spark, source, DOCUMENT, max_files_per_trigger)
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, epoch: ingest_batch(
-                  spark, df, epoch, history_root, quarantine_root,
-                  f"{name}-{stream_id(spark, checkpoint)}", base)))
-    run_available(writer)
+    run_batches(spark, document_stream(spark, source, DOCUMENT, max_files_per_trigger), checkpoint,
+                lambda df, epoch, stream: ingest_batch(spark, df, epoch, history_root, quarantine_root, name, stream, base))
