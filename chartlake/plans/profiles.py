@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators import profiles
+from chartlake.operators.keys import keyed_stage
 from chartlake.operators.ordering import with_global_position
 from chartlake.session import run_dir
 from chartlake.sources import tables
@@ -66,13 +67,13 @@ SELECT year, month, day, substr(column_name, 3) AS column_name, CAST(nulls AS BI
 def quarantine_bad_stage_rows(spark: SparkSession, root: str) -> DataFrame:
     """Split stage into loadable and quarantined rows; return the quarantine.
 
-    Both parts are written as tables: the quarantine for inspection, the
-    loadable rows for keying.
+    Both parts are written as tables: the quarantine for inspection, and the
+    loadable rows keyed for history.
     """
     good, bad = profiles.split_bad_rows(tables.stage_rows(spark, root))
     path = run_dir(spark, "quarantine")
     bad.write.mode("overwrite").parquet(f"{path}/quarantined")
-    good.write.mode("overwrite").parquet(f"{path}/loadable")
+    keyed_stage(good).write.mode("overwrite").parquet(f"{path}/keyed")
     return spark.read.parquet(f"{path}/quarantined")
 
 
