@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 GROUP_BYTES = 2 << 20
 
@@ -89,3 +90,8 @@ def word_hashes(low: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 def summed_by(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
     """Sum of ``values`` for each group number below ``n``."""
     return np.bincount(groups, weights=values, minlength=n)
+
+
+def fields_of(kept: DataFrame) -> str:
+    """The columns of ``kept`` as the rest of a schema, for operators that hand columns on."""
+    return "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in kept.schema)

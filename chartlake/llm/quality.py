@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.arrays import BLANK, LOWER, NOT_WORD, summed_by, text_groups, word_borders, word_hashes
+from chartlake.llm.arrays import BLANK, LOWER, NOT_WORD, fields_of, summed_by, text_groups, word_borders, word_hashes
 
 BUCKETS = 1 << 16
 FACTORS = 4
@@ -122,11 +122,12 @@ def fit(texts: list[str], n_chars: np.ndarray, labels: np.ndarray, rounds: int =
     return model
 
 
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score(docs: DataFrame, model: QualityModel, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per row: ``doc_id``, ``score`` (0 to 1, higher is better) and ``predicted``.
 
     A null text is empty, and a null ``n_chars`` is measured from the text; both are scored
-    like any other.  Other columns are ignored.
+    like any other, as are repeated rows and rows without an id.  ``keep`` names columns to hand
+    on; others are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -138,9 +139,10 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
                 z = shared.value.logits(features(data, offsets, lengths[first:first + n]))
                 p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
                 yield pa.RecordBatch.from_arrays(
-                    [frame.column(0).slice(first, n), pa.array(p), pa.array((p >= THRESHOLD).astype(np.int32))],
-                    ["doc_id", "score", "predicted"])
+                    [frame.column(0).slice(first, n), pa.array(p), pa.array((p >= THRESHOLD).astype(np.int32)),
+                     *(c.slice(first, n) for c in frame.columns[3:])],
+                    ["doc_id", "score", "predicted", *keep])
 
     measured = F.coalesce("n_chars", F.length("text"), F.lit(0)).cast("bigint")
-    return docs.select(F.col("doc_id").cast("bigint"), "text", measured).mapInArrow(
-        batches, "doc_id bigint, score double, predicted int")
+    return docs.select(F.col("doc_id").cast("bigint"), "text", measured, *keep).mapInArrow(
+        batches, "doc_id bigint, score double, predicted int" + fields_of(docs.select(*keep)))

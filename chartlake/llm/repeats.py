@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.arrays import mixed, powers
+from chartlake.llm.arrays import fields_of, mixed, powers
 from chartlake.session import shared_dir
 
 LENGTH = 200
@@ -242,12 +242,13 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return whole.select("key", "first", "last").union(edges)
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, keep: tuple[str, ...] = ()) -> DataFrame:
     """Remove repeated passages: ``doc_id``, ``kept`` (the bytes left), ``n_bytes``, ``n_removed``, ``spans``.
 
     ``spans`` holds the removed runs as (start, end) in bytes; runs that touch are one.  Matches never
     cross documents, and all of them are judged on the input.  A null text is empty; texts shorter than
     ``length`` stay whole.  Of repeated rows each loses the text that they share.
+    ``keep`` names columns to hand on.
     """
     runs = (repeated_windows(docs, length).groupBy("key")
             .agg(F.collect_list(F.struct("first", "last")).alias("runs")))
@@ -255,7 +256,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             out = []
-            for row in frame.to_pylist():
+            for row in frame.select(["doc_id", "text", "runs"]).to_pylist():
                 text, spans = (row["text"] or "").encode(), []
                 for run in sorted(row["runs"] or [], key=lambda r: r["first"]):
                     start, end = run["first"], run["last"] + length
@@ -267,11 +268,14 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append({"doc_id": row["doc_id"], "kept": kept, "n_bytes": len(text),
                             "n_removed": len(text) - len(kept), "spans": spans})
-            yield pa.RecordBatch.from_pylist(out, schema)
+            made = pa.RecordBatch.from_pylist(out, schema)
+            yield pa.RecordBatch.from_arrays([*made.columns, *frame.columns[3:]], [*schema.names, *keep])
 
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     schema = pa.schema([("doc_id", pa.int64()), ("kept", pa.binary()), ("n_bytes", pa.int64()),
                         ("n_removed", pa.int64()), ("spans", span)])
-    keyed = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("doc_id", "text").alias("key"))
-    return keyed.join(runs, "key", "left").select("doc_id", "text", "runs").mapInArrow(
-        cut, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, spans array<struct<start:int,end:int>>")
+    handed = [F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)]
+    keyed = docs.select(F.col("doc_id").cast("bigint"), "text", *handed, F.xxhash64("doc_id", "text").alias("key"))
+    return keyed.join(runs, "key", "left").select("doc_id", "text", "runs", *[f"kept_{i}" for i in range(len(keep))]).mapInArrow(
+        cut, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, spans array<struct<start:int,end:int>>"
+             + fields_of(docs.select(*keep)))

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.llm.arrays import fields_of
 from chartlake.llm.components import connected
 from chartlake.session import shared_dir
 
@@ -49,16 +50,17 @@ def fingerprint(hashes: list[int]) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint's 64 bits as a bigint) of every row; null text is empty."""
+def fingerprints(docs: DataFrame, words: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``fp`` (the fingerprint's 64 bits as a bigint) and ``keep`` of every row; null text is empty."""
     def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             made = [fingerprint(shingle_hashes(text or b"", words))
                     for text in frame.column(1).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [frame.column(0), pa.array(np.array(made, np.uint64).view(np.int64))], ["doc_id", "fp"])
+                [frame.column(0), pa.array(np.array(made, np.uint64).view(np.int64)), *frame.columns[2:]], ["doc_id", "fp", *keep])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(batches, "doc_id bigint, fp bigint")
+    return docs.select(F.col("doc_id").cast("bigint"), "text", *keep).mapInArrow(
+        batches, "doc_id bigint, fp bigint" + fields_of(docs.select(*keep)))
 
 
 def spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[int, np.ndarray]]:
@@ -129,21 +131,24 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``.
 
     ``component_id`` is the smallest doc_id reachable over links, the row's own
     included.  Null and blank texts have fingerprint zero and are linked like any
     other; repeated rows come out repeated; a null doc_id keeps its row and never
-    names a group unless the group has no other id.  Further columns are ignored.
+    names a group unless the group has no other id.  ``keep`` names columns to hand on, with
+    ``group``, a number that tells groups apart even where ids are null or repeated; further
+    columns are ignored.
     """
     shared_dir(docs.sparkSession)
-    made = fingerprints(docs, words).checkpoint()
+    made = fingerprints(docs, words, keep).checkpoint()
     distinct = made.groupBy("fp").agg(F.min("doc_id").alias("first"))
     labels = connected(fingerprint_links(distinct, max_bits)).select(F.col("id").alias("fp"), "label")
     placed = distinct.join(labels, "fp", "left").withColumn("label", F.coalesce("label", "fp"))
     lowest = placed.groupBy("label").agg(F.min("first").alias("component_id"))
-    groups = placed.join(lowest, "label").select("fp", "component_id")
+    groups = placed.join(lowest, "label").select("fp", "component_id", F.col("label").alias("group"))
     # One row per fingerprint on this side: adaptive execution can split a hot one on the other.
     return made.join(groups, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id",
+        *(("group", *keep) if keep else ()))

@@ -5,6 +5,10 @@ gets a logistic score from its hashed words and word stems; a document is toxic
 is, so its probability is the noisy-or of theirs: 1 - prod(1 - p).  The sentence model is
 fitted through that formula, from document labels alone, over the features that are
 clearly more common in toxic documents.
+
+Thousands of harmless sentences must not add up to a toxic document.  So when documents are
+scored, the first ``FAINT`` of every sentence's share counts apart, and all these together
+for no more than ``FAINT_TOTAL``.
 """
 
 from __future__ import annotations
@@ -17,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.arrays import LOWER, NOT_WORD, summed_by, text_groups, word_borders, word_hashes
+from chartlake.llm.arrays import LOWER, NOT_WORD, fields_of, summed_by, text_groups, word_borders, word_hashes
 
 STEMS = (4, 5, 6)  # bytes of a word's start that count as features beside the whole word
 LEAST_TOXIC = 4  # toxic sample documents that a feature must occur in
 LEAST_LIFT = 5.0  # times as common in toxic as in other documents
 ROUNDS = 150
 THRESHOLD = 0.3
+FAINT = 0.03  # of -log(1 - p)
+FAINT_TOTAL = 0.05
 
 SENTENCE_END = np.zeros(256, dtype=bool)
 SENTENCE_END[[10, 33, 46, 63]] = True  # line feed ! . ?
@@ -129,11 +135,20 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = ROUNDS) -> ToxicityM
     return ToxicityModel(model.features, params[:-1], float(params[-1]))
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def any_toxic(logits: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """Probability that each of ``n`` texts has a toxic sentence; faint signs count up to a limit."""
+    share = np.logaddexp(0, logits)  # -log(1 - p)
+    clear = summed_by(np.maximum(share - FAINT, 0), text, n)
+    return -np.expm1(-clear + FAINT_TOTAL * np.expm1(-summed_by(share, text, n)))
+
+
+def score(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per row: ``doc_id``, ``score`` (0 to 1), ``predicted`` and the worst sentence with its score.
 
-    A null text or one without words has score 0 and no sentence.  Other columns are ignored.
+    A null text or one without words has score 0 and no sentence.  Repeated rows and rows without
+    an id are scored like others.  ``keep`` names columns to hand on; others are ignored.
     """
+    kept = docs.select(*keep)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +157,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 n = len(offsets) - 1
                 s = sentences(data, offsets)
                 z = np.clip(shared.value.sentence_logits(s), -30, 30)
-                total = -np.expm1(-summed_by(np.logaddexp(0, z), s.text, n))
+                total = any_toxic(z, s.text, n)
                 order = np.lexsort((-z, s.text))
                 lead = order[np.r_[True, s.text[order][1:] != s.text[order][:-1]]] if len(z) else order
                 worst, worst_score = [None] * n, [None] * n
@@ -151,8 +166,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                     worst_score[s.text[i]] = float(1 / (1 + np.exp(-z[i])))
                 yield pa.RecordBatch.from_arrays(
                     [frame.column(0).slice(first, n), pa.array(total), pa.array((total >= THRESHOLD).astype(np.int32)),
-                     pa.array(worst, pa.string()), pa.array(worst_score, pa.float64())],
-                    ["doc_id", "score", "predicted", "worst_sentence", "worst_score"])
+                     pa.array(worst, pa.string()), pa.array(worst_score, pa.float64()),
+                     *(c.slice(first, n) for c in frame.columns[2:])],
+                    ["doc_id", "score", "predicted", "worst_sentence", "worst_score", *keep])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        batches, "doc_id bigint, score double, predicted int, worst_sentence string, worst_score double")
+    return docs.select(F.col("doc_id").cast("bigint"), "text", *keep).mapInArrow(
+        batches, "doc_id bigint, score double, predicted int, worst_sentence string, worst_score double" + fields_of(kept))
