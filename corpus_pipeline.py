@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, sf_dir) and works on all that its predecessor kept; its
 result is written as Parquet and read again as the next one's documents.  ``sf_dir`` holds
 the tables, ``labels`` among them, which the two classifiers learn from.
+
+Rows are judged one by one, not by their id: a row with a null or repeated doc_id is treated
+like any other, and of rows that are equal throughout, near-duplicate removal keeps one.
 """
 
 from __future__ import annotations
@@ -15,39 +18,38 @@ from chartlake.session import run_dir
 from chartlake.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+NO_ID = (1 << 63) - 1  # stands for a null id, so that any other comes first
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are predicted to be toxic."""
     model = jobs.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
-    rejected = toxicity.score(docs, model).where("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*COLUMNS)
+    return toxicity.score(docs, model, keep=COLUMNS[1:]).where("predicted = 0").select(*COLUMNS)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are predicted to be of low quality."""
     model = jobs.quality_model(docs, read_table(spark, sf_dir, "labels"))
-    rejected = quality.score(docs, model).where("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*COLUMNS)
+    return quality.score(docs, model, keep=COLUMNS[1:]).where("predicted = 1").select(*COLUMNS)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, words=3, max_bits=3)
-    rejected = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*COLUMNS)
+    row = ["id", "content"]
+    rows = docs.select(*COLUMNS, F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64(*COLUMNS[1:]).alias("content"))
+    groups = simhash.near_duplicates(rows, words=3, max_bits=3, keep=("id", "content"))
+    first = groups.groupBy("group").agg(F.min(F.struct(*row)).alias("first")).select("first.*")
+    return rows.join(first, row, "left_semi").dropDuplicates(row).select(*COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 200 bytes and more that occur more than once; a character cut in two goes too."""
-    cut = repeats.without_repeats(docs).where("n_removed > 0").select(
-        "doc_id", F.expr("try_validate_utf8(cast(kept as string))").alias("whole"), "kept")
-    kept = F.coalesce("whole", F.regexp_replace(F.expr("make_valid_utf8(cast(kept as string))"), "�", ""))
-    cut = cut.select("doc_id", kept.alias("cut"))
-    text = F.coalesce("cut", "text")
-    return docs.join(cut, "doc_id", "left").select(
-        "doc_id", text.alias("text"), "lang", "source",
-        F.when(F.col("cut").isNull(), F.col("n_chars")).otherwise(F.length("cut")).cast("bigint").alias("n_chars"))
+    cut = repeats.without_repeats(docs, keep=COLUMNS[1:])
+    left = F.col("kept").cast("string")
+    whole = F.coalesce(F.try_validate_utf8(left), F.regexp_replace(F.make_valid_utf8(left), "\ufffd", ""))
+    return (cut.withColumn("text", F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text")))
+            .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
+            .select(*COLUMNS))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
