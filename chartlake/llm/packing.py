@@ -1,10 +1,10 @@
 """Packing documents into training sequences of several permitted lengths.
 
 Best fit over bins of variable capacity: pieces are placed longest first into the open
-bin that they fill best; if none fits, a bin of the least cost for the piece is opened.
-At the end every bin shrinks to the shortest permitted length that holds its contents.
-Which lengths may be opened is itself optimised: every upper limit on the opened length
-is tried, and the cheapest packing stays.
+bin that they fill best.  If none fits, a bin is opened, and its length is chosen by what is
+left to pack: for each permitted length the pieces still to come are tried as its filling, and
+the length with the least cost per token is opened.  At the end every bin shrinks to the
+shortest permitted length that holds its contents.
 
 Documents are spread over shards of a fixed number of pieces, each packed by one task;
 a shard has tens of thousands of pieces, so packing them apart costs next to nothing.
@@ -28,8 +28,29 @@ def sequence_cost(length: int) -> float:
     return length * (1 + length / 65_536) + 16
 
 
-def best_fit(sizes: list[int], lengths: tuple[int, ...], limit: int) -> list[list[int]]:
-    """Bins (lists of positions in ``sizes``, sorted longest first), opening lengths up to ``limit``."""
+def shrunk(used: int, lengths: tuple[int, ...]) -> int:
+    """The shortest permitted length that holds ``used`` tokens."""
+    return lengths[bisect.bisect_left(lengths, used)]
+
+
+def opened(falling: list[int], item: int, lengths: tuple[int, ...]) -> int:
+    """The length with the least cost per token for a bin that starts with ``item``.
+
+    ``falling`` has the negated sizes of all pieces, longest first, so that it ascends.
+    """
+    best = (math.inf, 0)
+    for length in lengths[bisect.bisect_left(lengths, -falling[item]):]:
+        used, at = -falling[item], item + 1
+        while used < length and (at := bisect.bisect_left(falling, used - length, at)) < len(falling):
+            used -= falling[at]
+            at += 1
+        best = min(best, (sequence_cost(shrunk(used, lengths)) / used, length))
+    return best[1]
+
+
+def packed(sizes: list[int], lengths: tuple[int, ...]) -> list[tuple[int, list[int]]]:
+    """Final length and positions in ``sizes`` (sorted longest first) of each bin."""
+    falling = [-size for size in sizes]
     bins: list[list[int]] = []
     room: dict[int, list[int]] = {}  # free space -> bins
     free: list[int] = []  # the keys of room, sorted
@@ -41,9 +62,7 @@ def best_fit(sizes: list[int], lengths: tuple[int, ...], limit: int) -> list[lis
             if not room[space]:
                 del room[space], free[at]
         else:
-            fits = [n for n in lengths if n >= size]
-            space = min([n for n in fits if n <= limit] or fits[:1], key=lambda n: (sequence_cost(n) / n, n))
-            chosen = len(bins)
+            space, chosen = opened(falling, item, lengths), len(bins)
             bins.append([])
         bins[chosen].append(item)
         left = space - size
@@ -51,23 +70,7 @@ def best_fit(sizes: list[int], lengths: tuple[int, ...], limit: int) -> list[lis
             if left not in room:
                 bisect.insort(free, left)
             room.setdefault(left, []).append(chosen)
-    return bins
-
-
-def shrunk(used: int, lengths: tuple[int, ...]) -> int:
-    """The shortest permitted length that holds ``used`` tokens."""
-    return lengths[bisect.bisect_left(lengths, used)]
-
-
-def packed(sizes: list[int], lengths: tuple[int, ...]) -> list[tuple[int, list[int]]]:
-    """The cheapest packing over all limits on the opened length: (final length, positions) of each bin."""
-    best: tuple[float, list[tuple[int, list[int]]]] | None = None
-    for limit in lengths:
-        bins = [(shrunk(sum(sizes[i] for i in held), lengths), held) for held in best_fit(sizes, lengths, limit)]
-        cost = sum(sequence_cost(n) for n, _ in bins)
-        if best is None or cost < best[0]:
-            best = (cost, bins)
-    return best[1]
+    return [(shrunk(sum(sizes[i] for i in held), lengths), held) for held in bins]
 
 
 def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:

@@ -1,9 +1,9 @@
 """Document fingerprints that keep every shingle hash below a fixed fraction of the hash range.
 
 Such sketches grow with their documents, merge by union, and estimate containment as
-well as resemblance between documents of very unequal length.  Texts too short for the
-fraction keep their few smallest hashes instead; ``reach`` records up to which hash a
-sketch is complete, and two sketches are compared up to the lower of their reaches.
+well as resemblance between documents of very unequal length.  A sketch is complete up to its
+``reach``: the fraction, or the 16th smallest hash where that is higher, so that short texts
+have something to compare too.  Two sketches are compared, and merged, up to the lower reach.
 
 Everything here is DataFrame expressions.
 """
@@ -45,6 +45,13 @@ def with_sketch(docs: DataFrame, text: str, name: str) -> DataFrame:
         "_words", "_all", "_low", "_few")
 
 
+def merged(a: str, b: str) -> Column:
+    """The sketch of two texts' shingles together, complete up to the lower reach."""
+    reach = F.least(f"{a}.reach", f"{b}.reach")
+    hashes = F.filter(F.array_union(f"{a}.hashes", f"{b}.hashes"), lambda h: h < reach)
+    return F.struct(hashes.alias("hashes"), reach.alias("reach"))
+
+
 def printed(sketch: str) -> Column:
     """A sketch's hashes in ascending order as hex text."""
     return F.array_join(F.transform(F.sort_array(f"{sketch}.hashes"), F.hex), ",")
@@ -88,7 +95,8 @@ def with_next(docs: DataFrame, values: list[str]) -> DataFrame:
                   F.struct(F.lit(False).alias("own"), F.col("_lent").alias("block")))))
               .where("_in.own or _in.block is not null"))
     order = Window.partitionBy("_in.block").orderBy("_in.own", "doc_id")
-    return (placed.select("*", *[F.lag(v).over(order).alias(f"next_{v}") for v in values])
+    has_id = F.col("doc_id").isNotNull()
+    return (placed.select("*", *[F.when(has_id, F.lag(v).over(order)).alias(f"next_{v}") for v in values])
             .where("_in.own").drop("_block", "_id", "_lent", "_in"))
 
 

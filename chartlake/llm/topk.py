@@ -113,14 +113,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` has ``id`` and ``vec`` (array of whole numbers); ``is_query`` marks the
     queries among them.  Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``; ties
     go to the smaller id, and fewer than ``k`` candidates give fewer rows.  Vectors of
-    another length than the query's are no candidates.  An empty table gives no rows.
+    another length than the query's are no candidates.  A repeated query is searched once, with
+    the smallest of its vectors; repeated candidates count once each.  An empty table gives no rows.
     """
     dims = F.size("vec").alias("dims")
     total = vectors.agg(F.count("*").alias("n"), F.count(F.when(is_query, 1)).alias("q")).first()
     shards = max(1, math.ceil(total["n"] / SHARD_VECTORS))
     blocks = max(1, math.ceil(total["q"] / BLOCK_QUERIES))
     held = vectors.select("id", "vec", dims, _spread(shards, "shard"))
-    asked = vectors.where(is_query).select("id", "vec", dims, _spread(shards, "shard"), _spread(blocks, "block"))
+    queries = vectors.where(is_query).groupBy("id").agg(F.min("vec").alias("vec"))
+    asked = queries.select("id", "vec", dims, _spread(shards, "shard"), _spread(blocks, "block"))
     in_blocks = held.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     keys = ["dims", "shard", "block"]
     if shards > 1:

@@ -70,6 +70,28 @@ def test_edited_texts_follow_descending_ids(docs):
     assert rows[4]["fingerprint"] == rows[5]["fingerprint"] and rows[5]["near_next"] == 1
 
 
+def test_sketches_estimate_containment_and_merge(spark):
+    pick = random.Random(9)
+    words = [f"w{pick.randrange(10**6)}" for _ in range(6000)]  # made up for the test
+    rows = [(" ".join(words), " ".join(words[:600])), (" ".join(words[:1350]), " ".join(words[900:3000])), ("a b", "a b"), ("", "a b")]
+    frame = sketch.with_sketch(sketch.with_sketch(spark.createDataFrame(rows, "one string, two string"), "one", "a"), "two", "b")
+    both = sketch.with_sketch(frame.withColumn("both", F.concat_ws(" ", "one", "two")), "both", "c").withColumn("m", sketch.merged("a", "b"))
+    shingles = lambda t: {tuple(t.split()[i:i + 5]) for i in range(max(1, len(t.split()) - 4))} if t.split() else set()
+    for row in both.select("one", "two", sketch.likeness("a", "b").alias("alike"), sketch.likeness("a", "b", True).alias("within"),
+                           sketch.likeness("m", "c").alias("merged")).collect():
+        a, b = shingles(row.one), shingles(row.two)
+        assert row.alike == pytest.approx(len(a & b) / len(a | b), abs=0.05)
+        assert row.within == pytest.approx(len(a & b) / min(len(a), len(b)) if a else 0, abs=0.08)
+        assert len(a | b) < 5 or row.merged > 0.98
+
+
+def test_rows_without_an_id_have_no_neighbour(spark):
+    rows = [(1, "aaaa"), (2, "bbbb"), (None, "cccc"), (None, "dddd")]
+    got = sketch.edited_fingerprints(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    edited = {hashlib.sha256(t.encode()).hexdigest() for t in ("aabb", "bbaa", "cc", "dd")}
+    assert {r.edited_sha256 for r in got} == edited
+
+
 def test_encoding_equals_the_tokenizers_library():
     path = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     codec, library = bpe.BytePairCodec(path.read_text(encoding="utf-8")), Tokenizer.from_file(str(path))
@@ -104,6 +126,34 @@ def test_packing_places_every_token_once(spark):
     assert (bins["used"] <= bins["length"]).all() and ((bins["used"] > bins["length"] / 2) | (bins["length"] == 4)).all()
 
 
+def least_cost(sizes: tuple[int, ...], lengths: tuple[int, ...]) -> float:
+    """The cheapest of all ways to deal the pieces into sequences."""
+    def deal(i: int, bins: list[int]) -> float:
+        if i == len(sizes):
+            return sum(packing.sequence_cost(packing.shrunk(used, lengths)) for used in bins)
+        ways = [deal(i + 1, [*bins, sizes[i]])]
+        for b, used in enumerate(bins):
+            if used + sizes[i] <= lengths[-1]:
+                ways.append(deal(i + 1, [*bins[:b], used + sizes[i], *bins[b + 1:]]))
+        return min(ways)
+
+    return deal(0, [])
+
+
+def test_packing_is_close_to_the_least_cost():
+    pick, lengths = random.Random(4), (64, 128, 256, 512)
+    best = made = 0.0
+    used: set[int] = set()
+    for _ in range(60):
+        sizes = sorted((pick.randrange(1, pick.choice([60, 200, 512])) for _ in range(7)), reverse=True)
+        bins = packing.packed(sizes, lengths)
+        assert sorted(i for _, held in bins for i in held) == list(range(7))
+        cost = sum(packing.sequence_cost(n) for n, _ in bins)
+        used |= {n for n, _ in bins}
+        best, made = best + least_cost(tuple(sizes), lengths), made + cost
+    assert best <= made < 1.05 * best and used == set(lengths)
+
+
 def test_sequences_are_filled_by_model_tokens(docs):
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     got = {r["doc_id"]: r["n_tokens"] for r in jobs.sequence_sizes(docs).collect()}
@@ -115,11 +165,12 @@ def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD_VECTORS", 60)
     values = np.random.default_rng(1).integers(-3, 3, (200, 4)) / 256
     rows = [(i, v.tolist()) for i, v in enumerate(values)] + [(900, None), (901, [float("nan")] * 4), (902, [None] * 4)]
+    rows += rows[:1] + rows[50:51]  # two queries occur twice
     vectors = topk.whole_vectors(spark.createDataFrame(rows, "id bigint, v array<double>"), "id", "v")
     got = [tuple(r) for r in topk.top_k(vectors, F.col("id") % 50 == 0, k=5).orderBy("query_id", "rank").collect()]
     scores = np.floor(values * 256).astype(int) @ np.floor(values * 256).astype(int).T
     assert got == [(q, k + 1, i, -s) for q in range(0, 200, 50)
-                   for k, (s, i) in enumerate(sorted((-int(scores[q, i]), i) for i in range(200) if i != q)[:5])]
+                   for k, (s, i) in enumerate(sorted((-int(scores[q, i]), i) for i in [*range(200), 0, 50] if i != q)[:5])]
 
 
 def test_tree_beats_word_frequencies_on_held_out_text(spark):
