@@ -87,6 +87,12 @@ def word_hashes(low: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mixed(np.add.reduceat(codes * powers(int(lengths.max()))[place], firsts))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct ``values`` in ascending order; sorting hashes is faster than looking them up."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][:len(values)]]
+
+
 def summed_by(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
     """Sum of ``values`` for each group number below ``n``."""
     return np.bincount(groups, weights=values, minlength=n)

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.arrays import LOWER, powers, summed_by, text_groups, word_borders, word_hashes
+from chartlake.llm.arrays import LOWER, distinct, powers, summed_by, text_groups, word_borders, word_hashes
 from chartlake.session import run_dir
 
 LEAST = 10
@@ -276,16 +276,22 @@ def fit(training: DataFrame, folder: str, ranges: int) -> tuple[SuffixTree, Data
 class Lookup:
     """Counts of distinct keys in ascending order."""
 
-    def __init__(self, key: np.ndarray, c: np.ndarray, rest: np.ndarray):
+    def __init__(self, key: np.ndarray, c: np.ndarray, rest: np.ndarray, few: bool = False):
         self.key, self.c, self.rest = key, c, rest
+        self.sieve = np.zeros(1 << 22 if few else 0, bool)  # where few keys are known, rules out most others
+        if few:
+            self.sieve[key & np.uint64(len(self.sieve) - 1)] = True
 
     def rows(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``key`` that are known, and their rows."""
         if not len(self.key):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if len(self.sieve):
+            may = np.flatnonzero(self.sieve[key & np.uint64(len(self.sieve) - 1)])
+            key = key[may]
         at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
         known = np.flatnonzero(self.key[at] == key)
-        return known, at[known]
+        return may[known] if len(self.sieve) else known, at[known]
 
     def counts(self, key: np.ndarray) -> np.ndarray:
         out = np.zeros(len(key))
@@ -296,7 +302,7 @@ class Lookup:
     def contexts(self) -> Lookup:
         """The retained contexts only."""
         held = self.rest >= 0
-        return Lookup(self.key[held], self.c[held], self.rest[held])
+        return Lookup(self.key[held], self.c[held], self.rest[held], few=True)
 
 
 def asked_keys(tree: SuffixTree, texts: pa.Table) -> np.ndarray:
@@ -306,8 +312,8 @@ def asked_keys(tree: SuffixTree, texts: pa.Table) -> np.ndarray:
         for _, data, offsets in text_groups(batch.column("text")):
             symbol, _, context = symbols_of(data, offsets)
             for length, key in sequences(symbol, tree.longest):
-                found.append(np.unique(key if length == 1 else key[(context >= length - 1) & passes(tree.held, key)]))
-    return np.unique(np.concatenate(found))
+                found.append(distinct(key if length == 1 else key[(context >= length - 1) & passes(tree.held, key)]))
+    return distinct(np.concatenate(found))
 
 
 def answered(asked: pa.Table, table: pa.Table) -> pa.Table:
