@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.operators import documents, series
+from chartlake.operators import documents, series, survival
 from chartlake.sources import tables
 
 _DATE = "CAST(data_last_refreshed_ts6 AS DATE)"
@@ -249,3 +249,35 @@ SELECT playlist_id, snapshot_ts, CAST(pos AS INTEGER) AS position, item.added_at
        CAST(coalesce(len(item.track.artists), 0) AS INTEGER) AS artists
 FROM i
 """
+
+
+def track_survival_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """How long tracks stay on a playlist, by the position at which they entered."""
+    return survival.survival_by_position(tables.history_rows(spark, root), tables.chart_positions(spark, root))
+
+
+TRACK_SURVIVAL_BY_POSITION_SQL = """
+WITH s AS (
+  SELECT playlist_id, data_last_refreshed_ts6, row_number() OVER w AS number, lead(data_last_refreshed_ts6) OVER w AS next
+  FROM (SELECT DISTINCT playlist_id, data_last_refreshed_ts6 FROM history_rows)
+  WINDOW w AS (PARTITION BY playlist_id ORDER BY data_last_refreshed_ts6)),
+t AS (
+  SELECT playlist_id, track_id, number, data_last_refreshed_ts6 AS stamp, next, min(position) AS position
+  FROM history_rows JOIN s USING (playlist_id, data_last_refreshed_ts6)
+  LEFT JOIN chart_positions USING (playlist_id, data_last_refreshed_ts6, unique_no)
+  WHERE track_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, number - row_number() OVER (PARTITION BY playlist_id, track_id ORDER BY number) AS run FROM t),
+stays AS (
+  SELECT arg_min(coalesce(position, -1), number) AS position, CAST(min(stamp) AS DATE) AS entered, max(stamp) AS last,
+         arg_max(coalesce(next, TIMESTAMP 'infinity'), number) AS next
+  FROM r GROUP BY playlist_id, track_id, run HAVING min(number) > 1),
+d AS (
+  SELECT (position - 1) // 10 * 10 + 1 AS band, isfinite(next) AS finished,
+         date_diff('day', entered, CAST(CASE WHEN isfinite(next) THEN next ELSE last END AS DATE)) AS days
+  FROM stays WHERE position > 0),
+n AS (SELECT band, days, count(*) AS stays, count(*) FILTER (WHERE finished) AS exits FROM d GROUP BY ALL),
+a AS (SELECT *, sum(stays) OVER (PARTITION BY band ORDER BY days DESC) AS at_risk FROM n)
+SELECT band, CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk, exits,
+       product(1 - exits / at_risk) OVER (PARTITION BY band ORDER BY days) AS survival
+FROM a WHERE exits > 0
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("artists", "playlists", "playlist_responses", "playlist_snapshots",
-          "stage_rows", "history_rows")
+          "stage_rows", "history_rows", "chart_positions", "listener_playlists")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,3 +39,11 @@ def artists(spark: SparkSession, root: str) -> DataFrame:
 
 def playlists(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "playlists")
+
+
+def chart_positions(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "chart_positions")
+
+
+def listener_playlists(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "listener_playlists")
