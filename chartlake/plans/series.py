@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.operators import documents, series, survival
+from chartlake.operators import agreement, documents, entries, series, survival
 from chartlake.sources import tables
 
 _DATE = "CAST(data_last_refreshed_ts6 AS DATE)"
@@ -281,3 +281,57 @@ SELECT band, CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk,
        product(1 - exits / at_risk) OVER (PARTITION BY band ORDER BY days) AS survival
 FROM a WHERE exits > 0
 """
+
+
+def playlist_order_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How far each playlist's chart order agrees with its previous snapshot."""
+    return agreement.order_agreement(tables.history_rows(spark, root), tables.chart_positions(spark, root))
+
+
+PLAYLIST_ORDER_AGREEMENT_SQL = """
+WITH s AS (
+  SELECT playlist_id, data_last_refreshed_ts6 AS stamp,
+         lag(data_last_refreshed_ts6) OVER (PARTITION BY playlist_id ORDER BY data_last_refreshed_ts6) AS previous
+  FROM (SELECT DISTINCT playlist_id, data_last_refreshed_ts6 FROM history_rows)),
+p AS (
+  SELECT playlist_id, data_last_refreshed_ts6 AS stamp, track_id, min(position) AS place
+  FROM history_rows JOIN chart_positions USING (playlist_id, data_last_refreshed_ts6, unique_no)
+  WHERE track_id IS NOT NULL GROUP BY ALL),
+c AS (
+  SELECT s.playlist_id, s.stamp, n.track_id, n.place, b.place AS before
+  FROM s JOIN p n ON n.playlist_id = s.playlist_id AND n.stamp = s.stamp
+  JOIN p b ON b.playlist_id = s.playlist_id AND b.stamp = s.previous AND b.track_id = n.track_id),
+k AS (
+  SELECT a.playlist_id, a.stamp, count(*) FILTER (WHERE (a.place - b.place) * (a.before - b.before) > 0) AS concordant,
+         count(*) FILTER (WHERE (a.place - b.place) * (a.before - b.before) < 0) AS discordant
+  FROM c a JOIN c b ON a.playlist_id = b.playlist_id AND a.stamp = b.stamp AND a.track_id < b.track_id GROUP BY ALL),
+m AS (SELECT playlist_id, stamp, count(*) AS common FROM c GROUP BY ALL)
+SELECT playlist_id, stamp AS snapshot_ts, previous AS prev_snapshot_ts, coalesce(common, 0) AS common,
+       coalesce(concordant, 0) AS concordant, coalesce(discordant, 0) AS discordant,
+       CASE WHEN common > 1 THEN (coalesce(concordant, 0) - coalesce(discordant, 0)) / (common * (common - 1) / 2) END AS tau
+FROM s LEFT JOIN m USING (playlist_id, stamp) LEFT JOIN k USING (playlist_id, stamp)
+WHERE previous IS NOT NULL
+"""
+
+
+def chart_state_at_entry(spark: SparkSession, root: str) -> DataFrame:
+    """What each playlist looked like just before a track was added to it."""
+    return entries.state_at_entry(tables.history_rows(spark, root))
+
+
+CHART_STATE_AT_ENTRY_SQL = """
+WITH e AS (
+  SELECT DISTINCT playlist_id, track_id, try_strptime(added_at, '%Y-%m-%dT%H:%M:%SZ') AS added_ts FROM history_rows
+  WHERE track_id IS NOT NULL AND regexp_full_match(added_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')),
+s AS (
+  SELECT playlist_id, data_last_refreshed_ts6 AS stamp, max(followers) AS followers, count(DISTINCT track_id) AS tracks
+  FROM history_rows GROUP BY ALL),
+p AS (
+  SELECT e.*, (SELECT max(stamp) FROM s WHERE s.playlist_id = e.playlist_id AND s.stamp < e.added_ts) AS snapshot_ts
+  FROM e WHERE added_ts IS NOT NULL)
+SELECT p.playlist_id, p.track_id, added_ts, snapshot_ts, followers, tracks,
+       CASE WHEN snapshot_ts IS NOT NULL THEN EXISTS (
+         SELECT 1 FROM history_rows h WHERE h.playlist_id = p.playlist_id AND h.data_last_refreshed_ts6 = p.snapshot_ts
+         AND h.track_id = p.track_id) END AS was_there
+FROM p LEFT JOIN s ON s.playlist_id = p.playlist_id AND s.stamp = p.snapshot_ts
+"""
