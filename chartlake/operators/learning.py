@@ -1,11 +1,11 @@
 """Learning jobs: chart-exit prediction and genre suggestion.
 
 Chart exit: for every track in a playlist snapshot, predict whether it is
-gone from that playlist's next snapshot.  Features come from history alone:
-popularity and its change since the track's previous appearance, days and
-snapshots since it entered the playlist, its popularity rank inside the
-snapshot (history carries no chart position, so this stands in for one),
-and how many artists it credits.  A logistic regression (Spark ML,
+gone from that playlist's next snapshot.  Features are its popularity and
+that one's change since the track's previous appearance, days and snapshots
+since it entered the playlist, its popularity rank inside the snapshot, how
+many artists it credits, and its chart position: as a share of the chart, and
+how far it fell since the previous appearance.  A logistic regression (Spark ML,
 distributed) is trained on earlier snapshots and scored on the later ones.
 
 Genre suggestion: genres spread over the artist collaboration graph from
@@ -25,22 +25,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.operators.graph import _checkpointed, collaboration_pairs
+from chartlake.schemas import HISTORY_KEY
+from chartlake.session import shared_dir
 
 TS = "data_last_refreshed_ts6"
 FEATURES = ["popularity", "popularity_change", "days_on_chart", "appearances",
-            "popularity_rank", "artists"]
+            "popularity_rank", "artists", "depth", "fall"]
 
 
-def exit_examples(history: DataFrame) -> DataFrame:
+def exit_examples(history: DataFrame, positions: DataFrame | None = None) -> DataFrame:
     """The rows of ``exit_features`` whose playlist has a next snapshot, and so a label."""
-    return exit_features(history).where(F.col("label").isNotNull())
+    return exit_features(history, positions).where(F.col("label").isNotNull())
 
 
-def exit_features(history: DataFrame) -> DataFrame:
-    """One row per (playlist, snapshot, track); the label is null in a playlist's newest snapshot."""
+def exit_features(history: DataFrame, positions: DataFrame | None = None) -> DataFrame:
+    """One row per (playlist, snapshot, track); the label is null in a playlist's newest snapshot.
+
+    ``positions`` has the chart position of each history row.  A track without one counts as
+    standing in the middle of the chart, and as not having moved.
+    """
+    if positions is None:
+        history = history.withColumn("position", F.lit(None).cast("bigint"))
+    else:
+        history = history.join(positions.select(*HISTORY_KEY, "position"), HISTORY_KEY, "left")
     per_track = (history.where(F.col("track_id").isNotNull())
                  .groupBy("playlist_id", TS, "track_id").agg(
                      F.coalesce(F.avg("popularity"), F.lit(0.0)).alias("popularity"),
+                     F.min("position").alias("position"),
                      F.count_distinct("artist_id").cast("double").alias("artists")))
     snaps = history.select("playlist_id", TS).distinct()
     nxt = snaps.withColumn("next_ts", F.lead(TS).over(Window.partitionBy("playlist_id").orderBy(TS)))
@@ -57,16 +68,21 @@ def exit_features(history: DataFrame) -> DataFrame:
                 F.col(TS).cast("date"), F.min(F.col(TS).cast("date")).over(track_w)).cast("double"))
             .withColumn("appearances", (F.row_number().over(track_w) - 1).cast("double"))
             .withColumn("popularity_rank", F.percent_rank().over(snap_w))
+            .withColumn("depth", F.coalesce(
+                F.col("position") / F.max("position").over(Window.partitionBy("playlist_id", TS)), F.lit(0.5)))
+            .withColumn("fall", F.coalesce(
+                (F.col("position") - F.lag("position").over(track_w)).cast("double"), F.lit(0.0)))
             .select("playlist_id", F.col(TS).alias("snapshot_ts"), "track_id", *FEATURES, "label"))
 
 
-def chart_exit_prediction(history: DataFrame, cutoff: dt.date) -> DataFrame:
+def chart_exit_prediction(history: DataFrame, cutoff: dt.date, positions: DataFrame | None = None) -> DataFrame:
     """Exit probability for snapshots on or after ``cutoff``, trained on those before.
 
     Every playlist's newest snapshot is scored too, whatever its date: its tracks' ``exited``
     is null, for the next snapshot is still to come.
     """
-    examples = exit_features(history).cache()
+    shared_dir(history.sparkSession)
+    examples = exit_features(history, positions).checkpoint()
     early = F.col("snapshot_ts").cast("date") < F.lit(cutoff)
     train = examples.where(early & F.col("label").isNotNull())
     test = examples.where(~early | F.col("label").isNull())
@@ -81,13 +97,11 @@ def chart_exit_prediction(history: DataFrame, cutoff: dt.date) -> DataFrame:
                            maxIter=50, regParam=0.01),
     ]).fit(train)
     scored = model.transform(test)
-    result = scored.select(
+    return scored.select(
         "playlist_id", "snapshot_ts", "track_id",
         vector_to_array("probability")[1].alias("exit_probability"),
         (F.col("prediction") == 1.0).alias("predicted_exit"),
         (F.col("label") == 1.0).alias("exited"))
-    examples.unpersist()
-    return result
 
 
 def genre_seeds(artists: DataFrame) -> DataFrame:

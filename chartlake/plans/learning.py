@@ -22,7 +22,7 @@ def training_cutoff(history: DataFrame, share: float = 0.8) -> dt.date:
 def chart_exit_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Exit probabilities for the latest fifth of snapshot days, learned from the rest."""
     history = tables.history_rows(spark, root)
-    return learning.chart_exit_prediction(history, training_cutoff(history))
+    return learning.chart_exit_prediction(history, training_cutoff(history), tables.chart_positions(spark, root))
 
 
 def artist_genre_clusters(spark: SparkSession, root: str) -> DataFrame:
