@@ -184,7 +184,8 @@ SELECT * EXCLUDE (copies, appends, r) FROM (
 """
 
 
-def _stage_catalog_table(spark: SparkSession, root: str) -> str:
+def stage_catalog_table(spark: SparkSession, root: str) -> str:
+    """Lay stage out as day folders under a new catalog table, and return its name."""
     path = run_dir(spark, "stage")
     stage_table.write_stage(tables.stage_rows(spark, root), path, "overwrite")
     name = f"stage_{uuid.uuid4().hex[:12]}"
@@ -194,7 +195,7 @@ def _stage_catalog_table(spark: SparkSession, root: str) -> str:
 
 def register_and_repair_stage(spark: SparkSession, root: str) -> DataFrame:
     """Register stage folders as a catalog table, repair it, count each partition."""
-    name = _stage_catalog_table(spark, root)
+    name = stage_catalog_table(spark, root)
     stage_table.repair_table(spark, name)
     return stage_table.partition_counts(spark, name)
 
@@ -210,7 +211,7 @@ DROP_DAY = dt.date(2025, 2, 20)
 
 def drop_stage_day(spark: SparkSession, root: str, day: dt.date = DROP_DAY) -> DataFrame:
     """Drop one day partition from the repaired stage table; count what remains."""
-    name = _stage_catalog_table(spark, root)
+    name = stage_catalog_table(spark, root)
     stage_table.repair_table(spark, name)
     stage_table.drop_day(spark, name, day.year, day.month, day.day)
     return stage_table.partition_counts(spark, name)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.operators import agreement, documents, entries, series, survival
+from chartlake.operators import agreement, breaks, documents, entries, series, survival
 from chartlake.sources import tables
 
 _DATE = "CAST(data_last_refreshed_ts6 AS DATE)"
@@ -335,3 +335,8 @@ SELECT p.playlist_id, p.track_id, added_ts, snapshot_ts, followers, tracks,
          AND h.track_id = p.track_id) END AS was_there
 FROM p LEFT JOIN s ON s.playlist_id = p.playlist_id AND s.stamp = p.snapshot_ts
 """
+
+
+def artist_trend_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """The dates on which an artist's presence in the charts shifted to a new level."""
+    return breaks.artist_trend_breaks(tables.history_rows(spark, root))
