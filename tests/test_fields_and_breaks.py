@@ -72,7 +72,7 @@ def test_planted_shift_is_found_with_its_levels(spark):
 
 def test_stretches_cover_every_day_once(spark, sf_dir, duck):
     days = [r[0] for r in duck.sql("SELECT DISTINCT CAST(data_last_refreshed_ts6 AS DATE) AS d FROM history_rows ORDER BY d").fetchall()]
-    names = duck.sql("SELECT count(DISTINCT artist_name) + max(CAST(artist_name IS NULL AS INT)) FROM history_rows").fetchone()[0]
+    names = duck.sql("SELECT count(DISTINCT artist_name) + max(CAST(artist_name IS NULL AS INT)) FROM history_rows").fetchall()[0][0]
     stretches = {}
     for r in series.artist_trend_breaks(spark, sf_dir).collect():
         stretches.setdefault(r.artist_name, []).append((r.start_date, r.end_date))
