@@ -40,7 +40,7 @@ def keyed_stage(spark: SparkSession, root: str) -> DataFrame:
 def create_history(spark: SparkSession, root: str) -> DataFrame:
     """Build the day-partitioned history table from the whole stage table."""
     path = run_dir(spark, "history")
-    return history_table.create_history(spark, keys.keyed_stage(tables.stage_rows(spark, root)), path)
+    return history_table.create_history(spark, keys.keyed_stage(tables.stage_rows(spark, root), by_day=True), path, by_day=True)
 
 
 # Keyed stage in SQL: copies per distinct row, replay factor per snapshot,

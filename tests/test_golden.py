@@ -143,3 +143,18 @@ def test_keys_do_not_depend_on_the_partitions(spark, small_dir):
             for k, v in before.items():
                 spark.conf.set(k, v)
     assert got[0] == got[1]
+
+
+def test_keyed_rows_move_once(spark, golden):
+    flat, _ = golden
+    plan = keys.keyed_stage(flat)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_large_snapshots_are_spread_and_keyed_alike(spark, golden, monkeypatch):
+    flat, history = golden
+    replayed = flat.unionByName(flat.where("data_last_refreshed = timestamp_ntz'2025-01-03 07:00:00'"))
+    sizes = sorted(r["count"] for r in replayed.groupBy("playlist_id", "data_last_refreshed").count().collect())
+    for limit in (0, sizes[0]):
+        monkeypatch.setattr(keys, "LARGE_SNAPSHOT", limit)
+        assert sorted(map(tuple, keys.keyed_stage(replayed).collect())) == sorted(map(tuple, history.collect()))
