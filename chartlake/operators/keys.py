@@ -51,8 +51,12 @@ def gcd_of(counts: Column) -> Column:
 
 
 def row_copies(stage: DataFrame) -> DataFrame:
-    """Distinct full stage rows with their number of occurrences, ``copies``."""
-    return stage.groupBy(*STAGE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct full stage rows with their number of occurrences, ``copies``.
+
+    Few rows are copies, so they are dealt out first and a task only holds its own share of them.
+    """
+    return (stage.repartition(*SNAPSHOT, "track_id", "artist_id")
+            .groupBy(*STAGE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
 
 
 def with_replay_factor(copies: DataFrame) -> DataFrame:
@@ -70,6 +74,12 @@ def with_replay_factor(copies: DataFrame) -> DataFrame:
     return copies.join(factors, on).drop(*[f"_k_{c}" for c in SNAPSHOT])
 
 
+def replayed_snapshots(stage: DataFrame) -> DataFrame:
+    """Keys of the snapshots, null stamps included, that were appended more than once."""
+    return (row_copies(stage).groupBy(*SNAPSHOT).agg(gcd_of(F.collect_set("copies")).alias("_appends"))
+            .where("_appends > 1").select(*SNAPSHOT))
+
+
 def dedupe_replays(stage: DataFrame) -> DataFrame:
     """Stage rows as if every snapshot had been appended once.
 

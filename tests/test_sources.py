@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from chartlake.operators import keys
 from chartlake.sources import landing, stage, tables
 
 
@@ -37,3 +38,8 @@ def test_keyed_view_has_the_view_columns(spark, small_dir):
     stage.register_keyed_view(tables.stage_rows(spark, small_dir), "keyed_stage_check")
     cols = spark.table("keyed_stage_check").columns
     assert cols[:3] == ["unique_no", "data_last_refreshed", "followers"] and len(cols) == 20
+
+
+def test_rows_are_dealt_out_before_their_copies_are_counted(spark, small_dir):
+    plan = keys.row_copies(tables.stage_rows(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_count") < plan.index("Exchange ") and plan.count("Exchange ") == 1
