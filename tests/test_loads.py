@@ -44,3 +44,9 @@ def test_loading_in_date_batches_equals_loading_at_once(spark, small_dir, tmp_pa
     stepwise = sorted(map(tuple, history.read_history(spark, path).collect()), key=str)
     at_once = sorted(map(tuple, keys.keyed_stage(stage).collect()), key=str)
     assert stepwise == at_once
+
+
+def test_replays_are_audited_where_their_rows_were_dealt(spark, small_dir):
+    plan = loads.stage_replay_audit(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # One exchange of the rows, and one of each snapshot's counts.
+    assert plan.count("Exchange ") == 2 and plan.rindex("partial_count") < plan.rindex("Exchange ")
