@@ -27,6 +27,7 @@ from chartlake.llm.arrays import text_groups, word_borders, word_hashes
 from chartlake.session import run_dir
 
 SHARD_BYTES = 4 << 20
+SHARDS_AT_ONCE = 4  # shards that a task holds while it writes or reads them
 RANGE_CHARACTERS = 8_000_000  # text a hash range of the dictionary stands for
 
 NO_ID = (1 << 63) - 1  # stands for a null id: any other is smaller
@@ -107,7 +108,8 @@ def numbered_words(lists: DataFrame, ranges: int) -> DataFrame:
         known: dict[int, dict[str, int]] = {}
         for frame in frames:
             shards, places, numbers, added = [], [], [], []
-            for shard, place, words in zip(*(frame.column(c).to_pylist() for c in ("shard", "range", "words"))):
+            for shard, place, listed in zip(*(frame.column(c) for c in ("shard", "range", "words"))):
+                shard, place, words = shard.as_py(), place.as_py(), listed.as_py()  # one list at a time
                 held = known.setdefault(place, {})
                 size = len(held)
                 numbers.append(np.array([held.setdefault(w, len(held)) for w in words], np.int64) * ranges + place)
@@ -138,7 +140,9 @@ def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     ranges = math.ceil(characters / RANGE_CHARACTERS) or 1
-    counted_shards(docs, ranges).write.parquet(f"{folder}/shards")
+    # A shard is a row of megabytes: files are written and read in groups of rows, so these are kept small.
+    (counted_shards(docs, ranges).write.option("parquet.block.row.count.limit", SHARDS_AT_ONCE)
+     .parquet(f"{folder}/shards"))
     shards = spark.read.parquet(f"{folder}/shards")
     lists = shards.select("shard", F.posexplode("words").alias("range", "words")).where(F.size("words") > 0)
     numbered_words(lists, ranges).write.parquet(f"{folder}/numbers")
