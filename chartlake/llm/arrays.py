@@ -59,7 +59,7 @@ def word_borders(low: np.ndarray, offsets: np.ndarray,
     begin[1:] &= gap[:-1] | border[1:-1]
     end[:-1] &= gap[1:] | border[1:-1]
     starts = np.flatnonzero(begin)
-    return starts, np.flatnonzero(end) + 1, np.searchsorted(offsets, starts, "right") - 1
+    return starts, np.flatnonzero(end) + 1, np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -71,20 +71,39 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def powers(n: int) -> np.ndarray:
     """The hash base to the powers 0..n-1, modulo 2^64."""
-    out = np.full(max(n, 1), _BASE, dtype=np.uint64)
+    return _powers_of(_BASE, n)
+
+
+def _powers_of(base: np.uint64, n: int) -> np.ndarray:
+    out = np.full(max(n, 1), base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+STRETCH = 1 << 15  # bytes hashed at a time, or one longer word
+_CODES = np.arange(1, 257, dtype=np.uint64)
+_POWERS = powers(STRETCH)
+_INVERSES = _powers_of(np.uint64(pow(int(_BASE), -1, 1 << 64)), STRETCH)
+
+
 def word_hashes(low: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    lengths = ends - starts
-    firsts = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(firsts, lengths)
-    codes = low[place + np.repeat(starts, lengths)].astype(np.uint64) + np.uint64(1)
-    return mixed(np.add.reduceat(codes * powers(int(lengths.max()))[place], firsts))
+    """A 64-bit hash of each word's bytes; words are in the order of the text.
+
+    A word's hash is the difference of two running sums, over stretches that fit the processor's cache.
+    """
+    out, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + STRETCH, "right")))
+        size = int(ends[last - 1] - begin)
+        power, inverse = (_POWERS, _INVERSES) if size <= STRETCH else (powers(size), _INVERSES)
+        total = np.zeros(size + 1, np.uint64)
+        np.multiply(_CODES[low[begin:begin + size]], power[:size], out=total[1:])
+        np.cumsum(total, out=total)
+        at = starts[first:last] - begin
+        out[first:last] = (total[ends[first:last] - begin] - total[at]) * inverse[at]
+        first = last
+    return mixed(out)
 
 
 def distinct(values: np.ndarray) -> np.ndarray:

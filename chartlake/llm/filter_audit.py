@@ -36,7 +36,9 @@ FILTERS = "ABCDE"
 LEAST_WORDS = 50
 LEAST_DISTINCT = 65  # distinct words in a hundred
 MOST_CAPITALS = 5  # capitals in a hundred characters
-SYMBOLS = "[#$%&*|]"
+SYMBOLS = b"#$%&*|"
+CAPITALS = bytes(range(65, 91))
+CONTINUED = bytes(range(128, 192))  # every byte of a character but its first
 
 
 def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -54,21 +56,30 @@ def counted_words(data: np.ndarray, offsets: np.ndarray, ranges: int) -> tuple[n
     """
     starts, ends, text = word_borders(data, offsets)
     hashes = word_hashes(data, starts, ends)
-    order = np.argsort(hashes, kind="stable")  # equal words stay in the order of their texts
-    hashes, text = hashes[order], text[order]
+    order = np.argsort(hashes)
+    hashes = hashes[order]
     new_word = np.ones(len(order), bool)
     new_word[1:] = hashes[1:] != hashes[:-1]
-    new_entry = new_word.copy()
-    new_entry[1:] |= text[1:] != text[:-1]
-    entry = np.flatnonzero(new_entry)
-    counts = np.diff(np.r_[entry, len(order)])
-    column, row = (np.cumsum(new_word) - 1)[entry], text[entry]
-    by_row = np.argsort(row, kind="stable")
-    first = order[new_word]
-    of_range = (hashes[new_word] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    first, hashes = order[new_word], hashes[new_word]
+    size = max(len(first), 1)
+    place = text[order] * size  # a word's row and column in one number, so that sorting brings entries together
+    del text, order
+    place += np.cumsum(new_word) - 1
+    place.sort()
+    entry = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][:len(place)])
+    counts = np.diff(np.r_[entry, len(place)])
+    row, column = np.divmod(place[entry], size)
+    of_range = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
     borders = np.searchsorted(of_range, np.arange(ranges + 1, dtype=np.uint64))
     words = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), strings(data, starts[first], ends[first]))
-    return (np.searchsorted(row[by_row], np.arange(len(offsets))), column[by_row], counts[by_row], words)
+    return np.searchsorted(row, np.arange(len(offsets))), column, counts, words
+
+
+def bytes_among(data: np.ndarray, offsets: np.ndarray, chosen: bytes) -> pa.Array:
+    """How many bytes of each text are among ``chosen``."""
+    held = np.zeros(256, bool)
+    held[list(chosen)] = True
+    return pa.array(np.diff(np.searchsorted(np.flatnonzero(held[data]), offsets)), pa.int64())
 
 
 def one_list(values: pa.Array) -> pa.Array:
@@ -76,23 +87,28 @@ def one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def counted_shards(docs: DataFrame, ranges: int) -> DataFrame:
-    """Shards of ``docs`` with their own word numbers; ``docs`` also has all columns but ``text``."""
+def counted_shards(docs: DataFrame, ranges: int, tallies: dict[str, bytes]) -> DataFrame:
+    """Shards of ``docs`` with their own word numbers; ``docs`` also has all columns but ``text``.
+
+    ``tallies`` names further columns: how many of these bytes a text has.
+    """
     kept = [c for c in docs.columns if c != "text"]
 
     def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 33
         for frame in frames:
-            rows = frame.select(kept).to_struct_array()
             for first, data, offsets in text_groups(frame.column("text"), SHARD_BYTES):
                 starts, columns, counts, words = counted_words(data, offsets, ranges)
+                rows = pa.StructArray.from_arrays(
+                    [*(frame.column(c).slice(first, len(offsets) - 1) for c in kept),
+                     *(bytes_among(data, offsets, chosen) for chosen in tallies.values())], [*kept, *tallies])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard]), one_list(rows.slice(first, len(offsets) - 1)), one_list(pa.array(starts, pa.int32())),
+                    [pa.array([shard]), one_list(rows), one_list(pa.array(starts, pa.int32())),
                      one_list(pa.array(columns, pa.int32())), one_list(pa.array(counts, pa.int32())), one_list(words)],
                     ["shard", "docs", "starts", "columns", "counts", "words"])
                 shard += 1
 
-    fields = docs.select(*kept).schema.simpleString()
+    fields = docs.select(*kept, *(F.lit(0).cast("bigint").alias(name) for name in tallies)).schema.simpleString()
     return docs.mapInArrow(batches, f"shard bigint, docs array<{fields}>, starts array<int>, columns array<int>, "
                                     "counts array<int>, words array<array<string>>")
 
@@ -129,19 +145,20 @@ def numbered_words(lists: DataFrame, ranges: int) -> DataFrame:
         batches, "shard bigint, range int, words array<string>, numbers array<bigint>")
 
 
-def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def term_matrix(docs: DataFrame, tallies: dict[str, bytes] | None = None) -> tuple[DataFrame, DataFrame]:
     """The document-term matrix of ``text``, in shards of compressed sparse rows, and its dictionary.
 
     A shard has ``docs`` (the other columns of its texts), ``starts`` (where each text's entries
     start, and the end of the last), ``words`` (each entry's word number) and ``counts``.  The
     dictionary has ``word`` and ``number``.  Words are white-space separated and case-sensitive.
+    ``tallies`` adds columns to ``docs``: by name, how many of these bytes a text has.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "matrix")
     docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     ranges = math.ceil(characters / RANGE_CHARACTERS) or 1
     # A shard is a row of megabytes: files are written and read in groups of rows, so these are kept small.
-    (counted_shards(docs, ranges).write.option("parquet.block.row.count.limit", SHARDS_AT_ONCE)
+    (counted_shards(docs, ranges, tallies or {}).write.option("parquet.block.row.count.limit", SHARDS_AT_ONCE)
      .parquet(f"{folder}/shards"))
     shards = spark.read.parquet(f"{folder}/shards")
     lists = shards.select("shard", F.posexplode("words").alias("range", "words")).where(F.size("words") > 0)
@@ -192,14 +209,13 @@ def failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
     comes to a few rows.
     """
     text = F.coalesce("text", F.lit(""))
-    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
     rows = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("source", F.lit("")).alias("part"), text.alias("text"),
-        (100 * capitals.cast("bigint") > MOST_CAPITALS * F.length(text).cast("bigint")).alias("c"),
-        text.rlike(SYMBOLS).alias("d"), F.unhex(F.sha2(text, 256)).alias("digest"))
-    sized = row_sizes(term_matrix(rows)[0])
+        F.octet_length(text).alias("n_bytes"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    tallies = {"n_capitals": CAPITALS, "n_symbols": SYMBOLS, "n_continued": CONTINUED}
+    sized = row_sizes(term_matrix(rows, tallies)[0])
     fails = [F.col("n_words") < LEAST_WORDS, 100 * F.col("n_distinct") < LEAST_DISTINCT * F.col("n_words"),
-             F.col("c"), F.col("d")]
+             100 * F.col("n_capitals") > MOST_CAPITALS * (F.col("n_bytes") - F.col("n_continued")), F.col("n_symbols") > 0]
     failed = sum((F.when(fail, 1 << i).otherwise(0) for i, fail in enumerate(fails)), F.lit(0))
     known = labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(
         F.max(F.when(F.col("quality") == 1, 1)).alias("good"), F.max(F.when(F.col("toxic") == 1, 1)).alias("toxic"))
