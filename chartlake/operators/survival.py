@@ -28,6 +28,7 @@ def stays(history: DataFrame, positions: DataFrame) -> DataFrame:
     snapshots = (history.select("playlist_id", STAMP).distinct()
                  .select("playlist_id", STAMP, F.row_number().over(by_stamp).alias("number"), F.lead(STAMP).over(by_stamp).alias("next")))
     seen = (history.where("track_id is not null").select(*HISTORY_KEY, "track_id").join(positions, HISTORY_KEY, "left")
+            .repartition("playlist_id", STAMP)  # serves both the grouping and the join with snapshots
             .groupBy("playlist_id", STAMP, "track_id").agg(F.min("position").alias("position"))
             .join(snapshots, ["playlist_id", STAMP]))
     run = F.col("number") - F.row_number().over(Window.partitionBy("playlist_id", "track_id").orderBy("number"))

@@ -55,3 +55,16 @@ def test_artist_sets_of_listeners(spark, sf_dir, duck):
     assert {tuple(r.artist_ids): r.lists for r in got if r.size == 2} == {p: n for p, n in pairs.items() if n >= least}
     known = {tuple(r.artist_ids): r.lists for r in got}
     assert all(known[s] >= r.lists for r in got if r.size > 2 for s in combinations(r.artist_ids, r.size - 1))
+
+
+def test_stays_are_grouped_where_they_meet_their_snapshots(spark):
+    key = "playlist_id string, data_last_refreshed_ts6 timestamp_ntz, unique_no bigint"
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = survival.stays(spark.createDataFrame([], f"{key}, track_id string"), spark.createDataFrame([], f"{key}, position bigint"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    by_track = [line for line in plan.splitlines() if "Exchange hashpartitioning(playlist_id" in line and "track_id" in line]
+    assert len(by_track) == 1  # only the runs of a track, not its row in each snapshot
