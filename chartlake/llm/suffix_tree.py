@@ -102,6 +102,12 @@ def joined(table: pa.Table, name: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in table.column(name).chunks)])
 
 
+def in_order(table: pa.Table, name: str) -> np.ndarray:
+    """All elements of a column of arrays, in the order of ``range``, copied once."""
+    lists = table.column(name)
+    return np.concatenate([np.zeros(0, np.int64), *(lists[int(i)].values.to_numpy() for i in np.argsort(table.column("range")))])
+
+
 def added_up(columns: list[np.ndarray]) -> list[np.ndarray]:
     """One row for each key, in ascending order, with the sum of the last column."""
     if not len(columns[0]):
@@ -307,12 +313,15 @@ class Lookup:
 
 def asked_keys(tree: SuffixTree, texts: pa.Table) -> np.ndarray:
     """The distinct words and sequences whose counts a block of texts needs, in ascending order."""
-    found = [np.array([MARK])]
+    found, held = [np.array([MARK])], 0
     for batch in texts.to_batches():
         for _, data, offsets in text_groups(batch.column("text")):
             symbol, _, context = symbols_of(data, offsets)
             for length, key in sequences(symbol, tree.longest):
                 found.append(distinct(key if length == 1 else key[(context >= length - 1) & passes(tree.held, key)]))
+            if sum(map(len, found)) > 2 * held + HELD_KEYS:  # most keys recur, so they are merged on the way
+                found = [distinct(np.concatenate(found))]
+                held = len(found[0])
     return distinct(np.concatenate(found))
 
 
@@ -360,8 +369,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
         tree, out = shared.value, []
-        answers = answers.sort_by("range")
-        known = Lookup(asked_keys(tree, texts), joined(answers, "c"), joined(answers, "rest"))
+        known = Lookup(asked_keys(tree, texts), in_order(answers, "c"), in_order(answers, "rest"))
         contexts = known.contexts()
         everything = tree.tokens + 0.5 * (tree.distinct + 1)
         for batch in texts.to_batches():
