@@ -25,12 +25,30 @@ from chartlake.schemas import HISTORY_COLUMNS, STAGE_COLUMNS
 STAMP = "data_last_refreshed"
 SNAPSHOT = ["playlist_id", STAMP]
 LARGE_SNAPSHOT = 500_000  # stored rows from which on a snapshot is not left to one task
+SHORT_LIST = 1_000_000  # snapshots or days that every task can hold
 
 # Sort order of the surrogate key: track id, artist id, then the rest in stage order.
 KEY_ORDER = ["track_id", "artist_id"] + [c for c in STAGE_COLUMNS
                                          if c not in ("track_id", "artist_id")]
 
 
+def listed(snapshots: DataFrame) -> DataFrame:
+    """A stored copy of a list of snapshots or days.  Rows joined to a short one stay where they are."""
+    shared_dir(snapshots.sparkSession)
+    stored = snapshots.checkpoint()
+    return F.broadcast(stored) if stored.count() <= SHORT_LIST else stored
+
+
+def in_both(stage: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``stage`` and of ``history`` whose snapshot the other one holds too."""
+    of_history = "data_last_refreshed_ts6"
+    common = listed(stage.where(F.col(STAMP).isNotNull()).select("playlist_id", STAMP).distinct()
+                    .intersect(history.select("playlist_id", of_history).distinct()).toDF("_playlist", "_stamp"))
+    playlist = F.col("playlist_id").eqNullSafe(F.col("_playlist"))
+    return (stage.join(common, playlist & (F.col(STAMP) == F.col("_stamp")), "left_semi"),
+            history.join(common, playlist & (F.col(of_history) == F.col("_stamp")), "left_semi"))
+
+
 def gcd_of(counts: Column) -> Column:
     """Greatest common divisor of an array of positive longs, in SQL expressions.
 

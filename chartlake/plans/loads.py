@@ -105,8 +105,8 @@ ANTI JOIN history_rows h USING (playlist_id, data_last_refreshed_ts6, unique_no)
 
 def merge_matched_rows(spark: SparkSession, root: str) -> DataFrame:
     """Audit: keyed stage rows whose key is in history but whose values differ."""
-    return merge.changed_matches(keys.keyed_stage(tables.stage_rows(spark, root)),
-                                 tables.history_rows(spark, root))
+    stage, history = keys.in_both(tables.stage_rows(spark, root), tables.history_rows(spark, root))
+    return merge.changed_matches(keys.keyed_stage(stage), history)
 
 
 def _changed_sql() -> str:
