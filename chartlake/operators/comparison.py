@@ -1,6 +1,6 @@
 """Comparing the snapshots that stage and history both hold, copies counted, without pairing rows.
 
-Equal rows of both tables are counted together, in each task before they move.  A snapshot is
+Only rows of snapshots in both tables move, as digests.  Equal ones are counted together, in each task before they move.  A snapshot is
 then judged from how many of its rows occur how often on either side, which stays a short list
 however large the snapshot is.
 """
@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.time import stamped_within
-from chartlake.operators.keys import STAMP, gcd_of
+from chartlake.operators.keys import STAMP, gcd_of, in_both
 from chartlake.schemas import STAGE_COLUMNS
 
 SNAPSHOT = ["playlist_id", "snapshot_ts"]
-VALUES = [c for c in STAGE_COLUMNS if c != STAMP]
+VALUES = [c for c in STAGE_COLUMNS if c not in (STAMP, "playlist_id")]
 
 
 def compare_snapshots(stage: DataFrame, history: DataFrame) -> DataFrame:
@@ -27,11 +27,12 @@ def compare_snapshots(stage: DataFrame, history: DataFrame) -> DataFrame:
     """
     first, last = stage.agg(F.min(STAMP), F.max(STAMP)).first()
     days = [] if first is None else [first.date(), last.date()]
-    staged = stage.where(F.col(STAMP).isNotNull()).select(
-        F.col(STAMP).alias("snapshot_ts"), *VALUES, F.lit(1).alias("staged"), F.lit(0).alias("stored"))
-    stored = history.where(stamped_within("data_last_refreshed_ts6", days)).select(
-        F.col("data_last_refreshed_ts6").alias("snapshot_ts"), *VALUES, F.lit(0).alias("staged"), F.lit(1).alias("stored"))
-    copies = (staged.unionByName(stored).groupBy("snapshot_ts", *VALUES)
+    stage, history = in_both(stage, history.where(stamped_within("data_last_refreshed_ts6", days)))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*VALUES)), 256)).alias("digest")
+    staged = stage.select("playlist_id", F.col(STAMP).alias("snapshot_ts"), digest, F.lit(1).alias("staged"), F.lit(0).alias("stored"))
+    stored = history.select("playlist_id", F.col("data_last_refreshed_ts6").alias("snapshot_ts"), digest,
+                            F.lit(0).alias("staged"), F.lit(1).alias("stored"))
+    copies = (staged.unionByName(stored).groupBy(*SNAPSHOT, "digest")
               .agg(F.sum("staged").alias("staged"), F.sum("stored").alias("stored")))
     alike = copies.groupBy(*SNAPSHOT, "staged", "stored").agg(F.count("*").alias("rows"))
     both = (alike.groupBy(*SNAPSHOT)

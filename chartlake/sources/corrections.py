@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.time import snapshot_date
 from chartlake.operators.comparison import compare_snapshots
-from chartlake.operators.keys import keyed_stage
+from chartlake.operators.keys import keyed_stage, listed
 from chartlake.schemas import HISTORY, HISTORY_COLUMNS, HISTORY_PARTITION
-from chartlake.session import shared_dir
 from chartlake.sources.compaction import put_back, stored_rows
 from chartlake.sources.files import folder_names, mark, path_exists
 from chartlake.sources.history import read_history, write_history
@@ -38,7 +37,7 @@ def complete_corrections(spark: SparkSession, path: str) -> list[str]:
 
 def replace_dates(spark: SparkSession, path: str, correction: str) -> None:
     """Replace the table's dates that the correction holds, and mark it as settled."""
-    (stored_rows(spark, f"{correction}/rows").hint("rebalance", HISTORY_PARTITION)
+    (stored_rows(spark, f"{correction}/rows")  # already in few files a date
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(HISTORY_PARTITION).parquet(path))
     mark(spark, f"{correction}/_settled")
 
@@ -67,9 +66,7 @@ def correct_history(spark: SparkSession, stage: DataFrame, path: str) -> DataFra
     """
     put_back(spark, path)
     finish_interrupted(spark, path)
-    shared_dir(spark)
-    differing = (compare_snapshots(stage, read_history(spark, path))
-                 .where("rows_gone > 0 or rows_new > 0").checkpoint())
+    differing = listed(compare_snapshots(stage, read_history(spark, path)).where("rows_gone > 0 or rows_new > 0"))
     dates = [r[0] for r in differing.select(snapshot_date("snapshot_ts")).distinct().collect()]
     if dates:
         correction, old = new_correction(path), read_history(spark, path, dates)

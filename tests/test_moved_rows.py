@@ -3,6 +3,7 @@
 import datetime as dt
 
 from chartlake.operators import keys
+from chartlake.operators.comparison import compare_snapshots
 from chartlake.plans import loads
 from chartlake.schemas import STAGE, STAGE_COLUMNS
 
@@ -35,3 +36,12 @@ def test_matched_rows_are_keyed_for_common_snapshots_only(spark, monkeypatch):
     monkeypatch.setattr(loads.tables, "history_rows", lambda *_: history)
     monkeypatch.setattr(keys, "keyed_stage", lambda rows: keyed.append(rows.count()) or whole(rows))
     assert [r.changed for r in loads.merge_matched_rows(spark, "").collect()] == [["album_name"]] and keyed == [2]
+
+
+def test_compared_rows_move_as_digests(spark):
+    # A value that changes its column is a difference, though the same values are there.
+    stage = staged(spark, [("p", 1, "a", None), ("p", 1, "b", "x"), ("q", 2, "a", "x")])
+    history = keys.keyed_stage(staged(spark, [("p", 1, None, "a"), ("p", 1, "b", "x"), ("q", 2, "a", "x")]))
+    compared = compare_snapshots(stage, history)
+    assert {r.playlist_id: tuple(r)[2:] for r in compared.collect()} == {"p": (2, 2, 1, 1), "q": (1, 1, 0, 0)}
+    assert not [line for line in plan_of(compared).splitlines() if "Exchange hash" in line and "track_name" in line]
