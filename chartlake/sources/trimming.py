@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators.comparison import compare_snapshots
-from chartlake.session import shared_dir
+from chartlake.operators.keys import listed
 from chartlake.sources.stage import FOLDERS, day_folder, write_stage
 
 
@@ -38,9 +38,8 @@ def trim_loaded_stage(spark: SparkSession, name: str, history: DataFrame, folder
     folder, ``rows_before``, ``rows_removed``, ``rows_kept`` and ``dropped`` (no row was kept).
     """
     stage = spark.table(name)
-    shared_dir(spark)
-    loaded = (compare_snapshots(stage, history).where("rows_gone = 0 and rows_new = 0")
-              .select("playlist_id", F.col("snapshot_ts").alias("data_last_refreshed"), F.lit(1).alias("loaded")).checkpoint())
+    loaded = listed(compare_snapshots(stage, history).where("rows_gone = 0 and rows_new = 0")
+                    .select("playlist_id", F.col("snapshot_ts").alias("data_last_refreshed"), F.lit(1).alias("loaded")))
     marked = stage.join(loaded, ["playlist_id", "data_last_refreshed"], "left")
     days = [tuple(r) for r in marked.groupBy(*FOLDERS).agg(F.count("*"), F.count("loaded")).collect()]
     trimmed = [d for d in days if d[4] > 0]

@@ -45,3 +45,9 @@ def test_compared_rows_move_as_digests(spark):
     compared = compare_snapshots(stage, history)
     assert {r.playlist_id: tuple(r)[2:] for r in compared.collect()} == {"p": (2, 2, 1, 1), "q": (1, 1, 0, 0)}
     assert not [line for line in plan_of(compared).splitlines() if "Exchange hash" in line and "track_name" in line]
+
+
+def test_rows_joined_to_a_short_list_stay_where_they_are(spark):
+    stage = staged(spark, [("p", 1, "a", "x"), ("q", 1, "a", "x")])
+    kept = stage.join(keys.listed(stage.where("playlist_id = 'p'").select("playlist_id")), "playlist_id", "left")
+    assert kept.count() == 2 and "Exchange hash" not in plan_of(kept)
