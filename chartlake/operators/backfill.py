@@ -16,7 +16,6 @@ from chartlake.functions.text import playlist_id_from_url
 from chartlake.functions.time import snapshot_date
 from chartlake.operators import documents, keys, payloads
 from chartlake.schemas import HISTORY_COLUMNS
-from chartlake.session import shared_dir
 from chartlake.sources.history import merge_into_history, read_history
 
 DAY = ["playlist_id", "missed_date"]
@@ -44,10 +43,9 @@ def backfill(spark: SparkSession, playlists: DataFrame, stage: DataFrame, snapsh
     history = read_history(spark, history_root)
     if base is not None:
         history = history.unionByName(base.select(*HISTORY_COLUMNS))
-    shared_dir(spark)
-    missed = missed_days(playlists, history, [
+    missed = keys.listed(missed_days(playlists, history, [
         history.select("data_last_refreshed_ts6"), stage.select("data_last_refreshed"),
-        snapshots.select("snapshot_ts"), responses.select("snapshot_ts")]).checkpoint()
+        snapshots.select("snapshot_ts"), responses.select("snapshot_ts")]))
 
     def of_days(rows: DataFrame, days: DataFrame, stamp: str) -> DataFrame:
         rows = rows.withColumn("missed_date", snapshot_date(stamp))
@@ -71,6 +69,8 @@ def backfill(spark: SparkSession, playlists: DataFrame, stage: DataFrame, snapsh
     keyed = [keys.keyed_stage(staged), keys.keyed_snapshots(documents.flatten(landed)),
              keys.keyed_snapshots(documents.flatten(fetched))]
     dates = [r[0] for r in missed.select("missed_date").distinct().collect()]
+    if base is not None:
+        base = of_days(base, missed, "data_last_refreshed_ts6")  # other days gain no rows
     added = merge_into_history(spark, reduce(DataFrame.unionByName, keyed), history_root, dates=dates, base=base)
     rows_added = (added.groupBy("playlist_id", snapshot_date("data_last_refreshed_ts6").alias("missed_date"))
                   .agg(F.count("*").alias("rows_added")))

@@ -2,10 +2,10 @@
 
 import datetime as dt
 
-from chartlake.operators import keys
+from chartlake.operators import keys, merge
 from chartlake.operators.comparison import compare_snapshots
 from chartlake.plans import loads
-from chartlake.schemas import STAGE, STAGE_COLUMNS
+from chartlake.schemas import HISTORY, STAGE, STAGE_COLUMNS
 
 STAMPS = [None, *(dt.datetime(2025, 1, day, 7) for day in (1, 2, 3))]
 
@@ -51,3 +51,9 @@ def test_rows_joined_to_a_short_list_stay_where_they_are(spark):
     stage = staged(spark, [("p", 1, "a", "x"), ("q", 1, "a", "x")])
     kept = stage.join(keys.listed(stage.where("playlist_id = 'p'").select("playlist_id")), "playlist_id", "left")
     assert kept.count() == 2 and "Exchange hash" not in plan_of(kept)
+
+
+def test_merge_leaves_rows_where_they_are(spark):
+    keyed = spark.createDataFrame(keys.keyed_stage(staged(spark, [("p", 1, "a", "x"), ("q", 1, "a", "x")])).collect(), HISTORY)
+    new = merge.new_rows(keyed, keyed.where("playlist_id = 'p'"))
+    assert [r.playlist_id for r in new.collect()] == ["q"] and "Exchange hash" not in plan_of(new).split("BroadcastExchange")[0]
