@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from chartlake.operators import itemsets, survival
@@ -47,6 +48,21 @@ def test_artist_sets_equal_brute_force(spark):
         assert {tuple(r.artist_ids): tuple(r)[1:] for r in got} == brute_force(lists, least, share)
 
 
+def test_items_collect_who_stands_beside_them():
+    # "b" is the rarest item; "x" is not frequent.
+    lists = pa.array([["c", "b", "a"], ["x"], None, ["c", "a"], ["b", "x", "c"]])
+    rows = [(n, held, items.tolist(), bits) for n, held, items, bits in itemsets.companions(lists, pa.array(["b", "a", "c"]))]
+    assert rows == [(0, 2, [1, 2], bytes([0b10000000, 0b11000000])), (1, 2, [2], bytes([0b11000000]))]
+
+
+def test_sets_are_counted_over_all_parts_of_the_lists(spark):
+    # Made-up lists: no part of them holds a set often enough by itself.
+    lists = [["a", "b", "c"], ["c", "b", "a", "d"], ["b", "c"], ["a", "c"]] * 5
+    frame = spark.createDataFrame([(x,) for x in lists], "artist_ids array<string>").repartition(7)
+    got = itemsets.frequent_sets(frame, "artist_ids", 10, 0.001).collect()
+    assert {tuple(r.artist_ids): tuple(r)[1:] for r in got} == brute_force(lists, 10, 0.001)
+
+
 def test_artist_sets_of_listeners(spark, sf_dir, duck):
     lists = [r[0] for r in duck.sql("SELECT artist_ids FROM listener_playlists").fetchall()]
     least = max(20, -(-len(lists) // 1000))
