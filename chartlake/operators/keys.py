@@ -145,8 +145,8 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 def key_snapshots(rows: DataFrame, drop_replays: bool = True, by_day: bool = False) -> DataFrame:
     """Number every snapshot's rows 1..n, optionally dividing out replays.
 
-    Snapshots are dealt over the tasks, each of them whole, and counted, ordered and numbered where
-    they then are: a row moves once.  ``by_day`` keeps the rows of a day together, for writing them
+    Snapshots are dealt over the tasks, each of them whole, and sorted, numbered and rid of replays
+    where they then are: a row moves once, and a task keeps no table of its rows.  ``by_day`` keeps the rows of a day together, for writing them
     by day; otherwise they lie so that a join on the snapshot need not move them again.  Snapshots of over ``LARGE_SNAPSHOT`` stored rows are instead spread over many tasks.
     """
     sizes = rows.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).alias("_size"))
@@ -165,15 +165,16 @@ def _numbered_whole(rows: DataFrame, stored: int, drop_replays: bool, by_day: bo
     # Up to 200 partitions are written without being sorted first, so more are used only for rows that need them.
     tasks = max(1, min(200, math.ceil(stored / 50_000)), math.ceil(stored / 1_000_000))
     dealt = rows.repartitionByRange(tasks, STAMP, "playlist_id") if by_day else rows.repartition(tasks, *SNAPSHOT)
-    sized = distinct_rows(dealt)
     snapshot = Window.partitionBy(*SNAPSHOT).orderBy(*[F.col(c).asc_nulls_last() for c in KEY_ORDER])
+    numbered = dealt.withColumn("unique_no", F.row_number().over(snapshot).cast("bigint"))
+    if not drop_replays:
+        return numbered
+    # Equal rows lie together, and of each kind there are a multiple of the factor: every so manieth row stays.
+    alike = snapshot.rangeBetween(Window.currentRow, Window.currentRow)
     whole = snapshot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = sized.withColumn("_end", F.sum("_m").over(snapshot.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    if drop_replays:
-        # Every count is a multiple of the factor, and so is every sum of them.
-        ends = (ends.withColumn("_counts", F.collect_set("_m").over(whole)).withColumn("_appends", gcd_of(F.col("_counts")))
-                .withColumn("_m", F.expr("_m div _appends")).withColumn("_end", F.expr("_end div _appends")))
-    return _expand(ends)
+    return (numbered.withColumn("_copies", F.count(F.lit(1)).over(alike))
+            .withColumn("_appends", gcd_of(F.collect_set("_copies").over(whole))).where("unique_no % _appends = 0")
+            .withColumn("unique_no", F.expr("unique_no div _appends")).select(*STAGE_COLUMNS, "unique_no"))
 
 
 def _numbered_across(rows: DataFrame, drop_replays: bool) -> DataFrame:

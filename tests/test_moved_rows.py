@@ -57,3 +57,12 @@ def test_merge_leaves_rows_where_they_are(spark):
     keyed = spark.createDataFrame(keys.keyed_stage(staged(spark, [("p", 1, "a", "x"), ("q", 1, "a", "x")])).collect(), HISTORY)
     new = merge.new_rows(keyed, keyed.where("playlist_id = 'p'"))
     assert [r.playlist_id for r in new.collect()] == ["q"] and "Exchange hash" not in plan_of(new).split("BroadcastExchange")[0]
+
+
+def test_rows_are_numbered_without_a_table_of_them(spark):
+    # Made-up snapshots: "p" was appended twice and lists "a" twice itself.
+    stage = staged(spark, [("p", 1, "a", "x")] * 4 + [("p", 1, "b", None)] * 2 + [("q", 1, "a", "x"), ("q", 1, "a", "x"), ("q", 1, "b", "x")])
+    keyed = keys.keyed_stage(stage)
+    assert "HashAggregate" not in plan_of(keyed) and plan_of(keyed).count("Sort ") == 1
+    assert sorted((r.playlist_id, r.unique_no, r.track_name) for r in keyed.collect()) == [
+        ("p", 1, "a"), ("p", 2, "a"), ("p", 3, "b"), ("q", 1, "a"), ("q", 2, "a"), ("q", 3, "b")]
