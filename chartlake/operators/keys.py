@@ -68,12 +68,19 @@ def gcd_of(counts: Column) -> Column:
         .otherwise(folded)
 
 
+def tasks_for(stored: int) -> int:
+    """Number of tasks that so many stage rows are dealt over."""
+    # Up to 200 partitions are written without being sorted first, so more are used only for rows that need them.
+    return max(1, min(200, math.ceil(stored / 50_000)), math.ceil(stored / 1_000_000))
+
+
 def row_copies(stage: DataFrame) -> DataFrame:
     """Distinct full stage rows with their number of occurrences, ``copies``.
 
-    Few rows are copies, so they are dealt out first and a task only holds its own share of them.
+    Few rows are copies, so they are dealt out first, over more tasks the more there are: a task only
+    holds its own share of them.
     """
-    return (stage.repartition(*SNAPSHOT, "track_id", "artist_id")
+    return (stage.repartition(max(2, tasks_for(stage.count())), *SNAPSHOT, "track_id", "artist_id")
             .groupBy(*STAGE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
 
 
@@ -162,8 +169,7 @@ def key_snapshots(rows: DataFrame, drop_replays: bool = True, by_day: bool = Fal
 
 def _numbered_whole(rows: DataFrame, stored: int, drop_replays: bool, by_day: bool) -> DataFrame:
     """Number snapshots that fit into a task; ``stored`` is about how many rows there are."""
-    # Up to 200 partitions are written without being sorted first, so more are used only for rows that need them.
-    tasks = max(1, min(200, math.ceil(stored / 50_000)), math.ceil(stored / 1_000_000))
+    tasks = tasks_for(stored)
     dealt = rows.repartitionByRange(tasks, STAMP, "playlist_id") if by_day else rows.repartition(tasks, *SNAPSHOT)
     snapshot = Window.partitionBy(*SNAPSHOT).orderBy(*[F.col(c).asc_nulls_last() for c in KEY_ORDER])
     numbered = dealt.withColumn("unique_no", F.row_number().over(snapshot).cast("bigint"))

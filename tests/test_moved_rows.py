@@ -66,3 +66,10 @@ def test_rows_are_numbered_without_a_table_of_them(spark):
     assert "HashAggregate" not in plan_of(keyed) and plan_of(keyed).count("Sort ") == 1
     assert sorted((r.playlist_id, r.unique_no, r.track_name) for r in keyed.collect()) == [
         ("p", 1, "a"), ("p", 2, "a"), ("p", 3, "b"), ("q", 1, "a"), ("q", 2, "a"), ("q", 3, "b")]
+
+
+def test_more_rows_are_counted_in_more_tasks(spark):
+    # Made-up rows, all of one snapshot.
+    stage = spark.range(120_000).selectExpr("string(id) AS track_id", "'p' AS playlist_id", "timestamp_ntz'2025-01-01 07:00:00' AS data_last_refreshed")
+    stage = stage.selectExpr(*[c if c in stage.columns else f"CAST(NULL AS {STAGE[c].dataType.simpleString()}) AS {c}" for c in STAGE_COLUMNS])
+    assert ", 3), REPARTITION_BY_NUM" in plan_of(keys.row_copies(stage))
