@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.operators.graph import _checkpointed, collaboration_pairs
+from chartlake.operators.ordering import with_chart_position
 from chartlake.schemas import HISTORY_KEY
 from chartlake.session import shared_dir
 
@@ -44,32 +45,36 @@ def exit_features(history: DataFrame, positions: DataFrame | None = None) -> Dat
     ``positions`` has the chart position of each history row.  A track without one counts as
     standing in the middle of the chart, and as not having moved.
     """
+    history = history.select(*HISTORY_KEY, "track_id", "artist_id", "popularity")
     if positions is None:
-        history = history.withColumn("position", F.lit(None).cast("bigint"))
+        placed = history.withColumns({"position": F.lit(None).cast("bigint"), "places": F.lit(0)})
     else:
-        history = history.join(positions.select(*HISTORY_KEY, "position"), HISTORY_KEY, "left")
-    per_track = (history.where(F.col("track_id").isNotNull())
+        placed = with_chart_position(history, positions)
+    # A row whose key has several positions counts as often.
+    often = F.greatest("places", F.lit(1))
+    known = F.when(F.col("popularity").isNotNull(), often)
+    per_track = (placed.where(F.col("track_id").isNotNull())
                  .groupBy("playlist_id", TS, "track_id").agg(
-                     F.coalesce(F.avg("popularity"), F.lit(0.0)).alias("popularity"),
+                     F.coalesce(F.sum(F.col("popularity") * often).cast("double") / F.sum(known), F.lit(0.0)).alias("popularity"),
                      F.min("position").alias("position"),
-                     F.count_distinct("artist_id").cast("double").alias("artists")))
+                     F.size(F.collect_set("artist_id")).cast("double").alias("artists")))
     snaps = history.select("playlist_id", TS).distinct()
     nxt = snaps.withColumn("next_ts", F.lead(TS).over(Window.partitionBy("playlist_id").orderBy(TS)))
-    stay = per_track.select("playlist_id", F.col(TS).alias("next_ts"), "track_id",
-                            F.lit(True).alias("_stays"))
     track_w = Window.partitionBy("playlist_id", "track_id").orderBy(TS)
     snap_w = Window.partitionBy("playlist_id", TS).orderBy(F.col("popularity").desc())
-    return (per_track.join(nxt, ["playlist_id", TS])
-            .join(stay, ["playlist_id", "next_ts", "track_id"], "left")
-            .withColumn("label", F.when(F.col("_stays"), 0.0).when(F.col("next_ts").isNotNull(), 1.0))
+    # What needs the whole snapshot comes first, while its tracks lie together; then each track's rows meet.
+    return (per_track
+            .withColumn("popularity_rank", F.percent_rank().over(snap_w))
+            .withColumn("depth", F.coalesce(
+                F.col("position") / F.max("position").over(Window.partitionBy("playlist_id", TS)), F.lit(0.5)))
+            .join(nxt, ["playlist_id", TS])
+            .withColumn("label", F.when(F.lead(TS).over(track_w) == F.col("next_ts"), 0.0)
+                        .when(F.col("next_ts").isNotNull(), 1.0))
             .withColumn("popularity_change", F.coalesce(
                 F.col("popularity") - F.lag("popularity").over(track_w), F.lit(0.0)))
             .withColumn("days_on_chart", F.datediff(
                 F.col(TS).cast("date"), F.min(F.col(TS).cast("date")).over(track_w)).cast("double"))
             .withColumn("appearances", (F.row_number().over(track_w) - 1).cast("double"))
-            .withColumn("popularity_rank", F.percent_rank().over(snap_w))
-            .withColumn("depth", F.coalesce(
-                F.col("position") / F.max("position").over(Window.partitionBy("playlist_id", TS)), F.lit(0.5)))
             .withColumn("fall", F.coalesce(
                 (F.col("position") - F.lag("position").over(track_w)).cast("double"), F.lit(0.0)))
             .select("playlist_id", F.col(TS).alias("snapshot_ts"), "track_id", *FEATURES, "label"))

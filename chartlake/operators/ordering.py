@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.schemas import HISTORY_KEY
 from chartlake.session import shared_dir
 
 
@@ -33,6 +34,22 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
             .drop("_part", "_mono", "_offset"))
 
 
+def with_chart_position(history: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add ``position``, the smallest that ``positions`` holds for the row's key, and ``places``, how many it holds.
+
+    Both tables are dealt out by snapshot and meet there, so what is then grouped by snapshot, or by
+    parts of one, stays where it is.  Rows without a position have null and 0.
+    """
+    snapshot, number = HISTORY_KEY[:2], HISTORY_KEY[2]
+    placed = positions.select(*HISTORY_KEY, F.col("position").alias("_position"), F.lit(False).alias("_listed")).dropna(subset=HISTORY_KEY)
+    same = Window.partitionBy(*snapshot, number)
+    return (history.withColumn("_listed", F.lit(True)).unionByName(placed, allowMissingColumns=True)
+            .repartition(*snapshot)
+            .withColumn("position", F.min("_position").over(same))
+            .withColumn("places", F.count(F.when(~F.col("_listed"), 1)).over(same))
+            .where("_listed").drop("_listed", "_position"))
+
+
 def with_previous(df: DataFrame, key: list[str], order: list[Column], values: list[str],
                   prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + v``: each value of the previous row with the same key, in ``order``.

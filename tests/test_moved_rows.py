@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from chartlake.operators import keys, merge
+import pytest
+
+from chartlake.operators import keys, learning, merge, ordering
 from chartlake.operators.comparison import compare_snapshots
 from chartlake.plans import loads
 from chartlake.schemas import HISTORY, STAGE, STAGE_COLUMNS
@@ -73,3 +75,29 @@ def test_more_rows_are_counted_in_more_tasks(spark):
     stage = spark.range(120_000).selectExpr("string(id) AS track_id", "'p' AS playlist_id", "timestamp_ntz'2025-01-01 07:00:00' AS data_last_refreshed")
     stage = stage.selectExpr(*[c if c in stage.columns else f"CAST(NULL AS {STAGE[c].dataType.simpleString()}) AS {c}" for c in STAGE_COLUMNS])
     assert ", 3), REPARTITION_BY_NUM" in plan_of(keys.row_copies(stage))
+
+
+KEY = "playlist_id string, data_last_refreshed_ts6 timestamp_ntz, unique_no bigint"
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_rows_get_the_smallest_position_of_their_key(spark):
+    rows = spark.createDataFrame([("p", STAMPS[1], 1, "a"), ("p", STAMPS[1], 2, "b"), ("p", STAMPS[2], 1, "a")], f"{KEY}, track_id string")
+    positions = spark.createDataFrame([("p", STAMPS[1], 1, 7), ("p", STAMPS[1], 1, 4), ("q", STAMPS[2], 1, 1)], f"{KEY}, position bigint")
+    got = ordering.with_chart_position(rows, positions).select("track_id", "data_last_refreshed_ts6", "position", "places").collect()
+    assert sorted(map(tuple, got), key=str) == [("a", STAMPS[1], 4, 2), ("a", STAMPS[2], None, 0), ("b", STAMPS[1], None, 0)]
+
+
+def test_tracks_move_once_to_be_followed_through_a_playlist(spark, without_broadcasts):
+    positions = spark.createDataFrame([], f"{KEY}, position bigint")
+    history = spark.createDataFrame([], HISTORY)
+    rows = learning.exit_features(history, positions)
+    moves = [line.split("hashpartitioning(")[1].split(")")[0] for line in plan_of(rows).splitlines() if "Exchange hashpartitioning(" in line]
+    assert sum("track_id" in move for move in moves) == 1 and not any("unique_no" in move for move in moves)
