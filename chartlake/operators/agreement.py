@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.operators.ordering import with_chart_position
 from chartlake.schemas import HISTORY_KEY
 
 STAMP = "data_last_refreshed_ts6"
@@ -43,12 +44,15 @@ def order_agreement(history: DataFrame, positions: DataFrame) -> DataFrame:
     for fewer than two common tracks.  A task holds one playlist's places at a time.
     """
     by_stamp = Window.partitionBy("playlist_id").orderBy(STAMP)
-    snapshots = (history.select("playlist_id", STAMP).distinct().withColumn("previous", F.lag(STAMP).over(by_stamp))
-                 .where("previous is not null"))
-    places = (history.where("track_id is not null").select(*HISTORY_KEY, "track_id").join(positions, HISTORY_KEY)
+    stamps = history.select("playlist_id", STAMP).distinct().withColumn("previous", F.lag(STAMP).over(by_stamp))
+    snapshots = stamps.where("previous is not null")
+    listed = history.where("track_id is not null").select(*HISTORY_KEY, "track_id")
+    places = (with_chart_position(listed, positions).where("places > 0")
               .groupBy("playlist_id", STAMP, "track_id").agg(F.min("position").alias("place")))
-    before = places.select("playlist_id", F.col(STAMP).alias("previous"), "track_id", F.col("place").alias("before"))
-    compared = (places.join(snapshots, ["playlist_id", STAMP]).join(before, ["playlist_id", "previous", "track_id"])
+    by_track = Window.partitionBy("playlist_id", "track_id").orderBy(STAMP)
+    compared = (places.join(stamps, ["playlist_id", STAMP])
+                .withColumns({"before": F.lag("place").over(by_track), "seen": F.lag(STAMP).over(by_track)})
+                .where("seen = previous")
                 .groupBy("playlist_id", STAMP).agg(F.collect_list(F.struct("before", "place")).alias("places")))
 
     def batches(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

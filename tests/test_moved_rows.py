@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from chartlake.operators import keys, learning, merge, ordering
+from chartlake.operators import agreement, keys, learning, merge, ordering
 from chartlake.operators.comparison import compare_snapshots
 from chartlake.plans import loads
 from chartlake.schemas import HISTORY, STAGE, STAGE_COLUMNS
@@ -98,6 +98,6 @@ def test_rows_get_the_smallest_position_of_their_key(spark):
 def test_tracks_move_once_to_be_followed_through_a_playlist(spark, without_broadcasts):
     positions = spark.createDataFrame([], f"{KEY}, position bigint")
     history = spark.createDataFrame([], HISTORY)
-    rows = learning.exit_features(history, positions)
-    moves = [line.split("hashpartitioning(")[1].split(")")[0] for line in plan_of(rows).splitlines() if "Exchange hashpartitioning(" in line]
-    assert sum("track_id" in move for move in moves) == 1 and not any("unique_no" in move for move in moves)
+    for rows in (learning.exit_features(history, positions), agreement.order_agreement(history, positions)):
+        moves = [line.split("hashpartitioning(")[1].split(")")[0] for line in plan_of(rows).splitlines() if "Exchange hashpartitioning(" in line]
+        assert sum("track_id" in move for move in moves) == 1 and not any("unique_no" in move for move in moves)
